@@ -118,8 +118,10 @@ def add_volume_ratio(df: DataFrame) -> DataFrame:
 
 def add_next_label(df: DataFrame) -> DataFrame:
     """next_close from the ticker's next row; y = 1 on a strict rise; both null on the last row."""
-    nxt = F.lead("close", 1).over(by_ticker())
-    df = df.withColumn("next_close", nxt)
+    df = df.withColumns({
+        "next_close": F.lead("close", 1).over(by_ticker()),
+        "label_date": F.lead("date", 1).over(by_ticker()),
+    })
     return df.withColumn(
         "y",
         F.when(F.col("next_close").isNull(), F.lit(None).cast("int"))
@@ -127,19 +129,23 @@ def add_next_label(df: DataFrame) -> DataFrame:
     )
 
 
-def swing_features(panel: DataFrame, labelled_only: bool = False) -> DataFrame:
-    """Model rows for the swing model; the unlabelled last bar is kept unless ``labelled_only``."""
+def swing_features(panel: DataFrame, labelled_only: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Model rows for the swing model; the unlabelled last bar is kept unless ``labelled_only``.
+
+    ``keep`` names extra panel columns to carry through.
+    """
+    extra = tuple(keep)
     df = add_returns(panel)
     df = add_moving_averages(df, windows=(5, 10, 20))
     df = add_volatility(df)
     df = add_rsi(df)
     df = add_next_label(df)
-    keep = F.lit(True)
+    complete = F.lit(True)
     for c in SWING_FEATURES:
-        keep = keep & F.col(c).isNotNull()
+        complete = complete & F.col(c).isNotNull()
     if labelled_only:
-        keep = keep & F.col("y").isNotNull()
-    return df.where(keep).select("ticker", "date", *SWING_FEATURES, "next_close", "y")
+        complete = complete & F.col("y").isNotNull()
+    return df.where(complete).select("ticker", "date", *SWING_FEATURES, "next_close", "y", *extra)
 
 
 def atr_features(panel: DataFrame) -> DataFrame:
