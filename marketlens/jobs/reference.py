@@ -194,3 +194,36 @@ def daily_close_from_ticks(ticks: DataFrame) -> DataFrame:
         F.sum("shares").cast("bigint").alias("volume"),
         F.count(F.lit(1)).alias("ticks"),
     )
+
+
+def sentiment_store_update(spark: SparkSession, base_dir: str, scorer=None, as_of: AsOf = None) -> DataFrame:
+    """The daily sentiment store after scoring days that have headlines but no stored score."""
+    from marketlens.operators import sentiment as sent
+    from marketlens.sources.news import with_strict_ticker
+
+    news = with_strict_ticker(read_table(spark, base_dir, "news_items"))
+    store = latest_sentiment(read_table(spark, base_dir, "daily_sentiment"))
+    scored_at = as_of_column(as_of, day_after_last(news.where(F.col("ts").isNotNull()), "ts"))
+    return sent.update_store(store, news, scored_at, scorer or sent.keyword_scorer)
+
+
+def conform_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cap-like tables with differing headers conformed to (ticker, market_cap_m, sector, origin)."""
+    from marketlens.operators.columns import conform_columns as conform
+
+    caps = conform(read_table(spark, base_dir, "market_caps")).withColumn("origin", F.lit("market_caps"))
+    listed = conform(read_table(spark, base_dir, "listings")).withColumn("origin", F.lit("listings"))
+    return caps.unionByName(listed)
+
+
+def detect_ticker_column(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ticker column guessed for the listings and universe tables read without their headers."""
+    from marketlens.operators.columns import detect_ticker_column as detect
+
+    out = None
+    for name in ("listings", "universe_lines", "market_caps"):
+        df = read_table(spark, base_dir, name)
+        headerless = df.toDF(*[f"_c{i}" for i in range(len(df.columns))])
+        found = detect(headerless).withColumn("table", F.lit(name))
+        out = found if out is None else out.unionByName(found)
+    return out.select("table", "column", "position", "short_share")

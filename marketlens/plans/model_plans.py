@@ -21,6 +21,7 @@ from marketlens.operators import scoring
 from marketlens.operators.evaluation import bracket_exit
 from marketlens.operators.joins import attach_sentiment, next_bar
 from marketlens.operators.screens import eligible_tickers, keep_eligible, panel_max_date
+from marketlens.session import cut_lineage
 from marketlens.sources.caps import FACTOR_TIERS, band
 
 
@@ -145,8 +146,8 @@ def walk_forward_backtest(panel: DataFrame, days: int = 30, top: int = 10, budge
     model, so no outcome from after the pick leaks in. The list of refit dates
     (at most ``days`` values) is the only thing brought to the driver.
     """
-    rows = swing_rows(panel)
-    dates = [r["date"] for r in _last_dates(panel, days).orderBy("date").collect()]
+    rows = cut_lineage(swing_rows(panel))
+    dates = [r["date"] for r in _last_dates(rows, days).orderBy("date").collect()]
     scored_days = []
     model = None
     for i, day in enumerate(dates):
