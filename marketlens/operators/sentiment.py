@@ -21,14 +21,27 @@ from marketlens.functions.numeric import utc_date_of_epoch
 Scorer = Callable[[Sequence[str]], str]
 
 
-def keyword_scorer(headlines: Sequence[str]) -> str:
-    """A lexicon scorer replying like a model: '(pos - neg) / max(1, pos + neg)' as text."""
-    pos = neg = 0
-    for h in headlines:
-        text = (h or "").lower()
-        pos += any(t in text for t in lx.SUMMARY_POSITIVE)
-        neg += any(t in text for t in lx.SUMMARY_NEGATIVE)
-    return f"{(pos - neg) / max(1, pos + neg):.3f}"
+def make_keyword_scorer(positive: Sequence[str] = lx.SUMMARY_POSITIVE,
+                        negative: Sequence[str] = lx.SUMMARY_NEGATIVE) -> Scorer:
+    """A lexicon scorer replying like a model: '(pos - neg) / max(1, pos + neg)' as text.
+
+    The word lists are captured as plain tuples, so the scorer ships to Python
+    workers by value and needs nothing from this package there.
+    """
+    pos_terms, neg_terms = tuple(positive), tuple(negative)
+
+    def score(headlines: Sequence[str]) -> str:
+        pos = neg = 0
+        for h in headlines:
+            text = (h or "").lower()
+            pos += any(t in text for t in pos_terms)
+            neg += any(t in text for t in neg_terms)
+        return f"{(pos - neg) / max(1, pos + neg):.3f}"
+
+    return score
+
+
+keyword_scorer = make_keyword_scorer()
 
 
 def parse_reply(reply: str | None) -> float:
@@ -60,11 +73,19 @@ def score_headlines(groups: DataFrame, scorer: Scorer = keyword_scorer) -> DataF
     """Apply ``scorer`` to each group's headline list inside Arrow-batched Python workers."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Defined here (not at module level) so it ships by value to the workers.
+        def parse(reply: str | None) -> float:
+            try:
+                value = float(str(reply).strip().split()[0])
+            except (ValueError, IndexError):
+                return 0.0
+            return 0.0 if value != value else max(-1.0, min(1.0, value))
+
         for pdf in batches:
             scores = []
             for heads in pdf["headlines"]:
                 try:
-                    scores.append(parse_reply(scorer(list(heads))))
+                    scores.append(parse(scorer(list(heads))))
                 except Exception:
                     scores.append(0.0)
             yield pd.DataFrame({"ticker": pdf["ticker"], "date": pdf["date"], "sentiment": scores})
