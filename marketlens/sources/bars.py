@@ -20,14 +20,19 @@ PANEL_COLUMNS = (
     "adjusted_close", "source_file", "loaded_at",
 )
 
-# Winner order within one (ticker, date): latest load, then higher close; the
-# remaining keys only make the choice deterministic between equal loads.
+# Winner order within one (ticker, date): latest load, then higher close. Among
+# rows equal on both, a copy with more fields filled wins (nulls last), and the
+# remaining keys only make the choice deterministic.
 def _winner_order() -> list:
     return [
         F.col("loaded_at").desc_nulls_last(),
         F.col("close").desc_nulls_last(),
-        F.col("source_file").asc_nulls_last(),
+        F.col("high").desc_nulls_last(),
+        F.col("low").desc_nulls_last(),
+        F.col("open").desc_nulls_last(),
         F.col("volume").desc_nulls_last(),
+        F.col("adjusted_close").desc_nulls_last(),
+        F.col("source_file").asc_nulls_last(),
     ]
 
 
