@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,13 +36,33 @@ def train_by_label_date(rows: DataFrame, cutoff: Column) -> DataFrame:
     return rows.where(F.col("y").isNotNull() & (F.col("label_date") <= cutoff))
 
 
+def fit_swing_model(panel: DataFrame, cutoff_days: int = 35,
+                    settings: mdl.TreeSettings = mdl.TreeSettings()) -> PipelineModel:
+    """The direction model on eligible tickers' rows whose label date is at most max date - ``cutoff_days``."""
+    rows = swing_rows(panel)
+    cutoff = F.date_sub(panel_max_date(panel), cutoff_days)
+    return mdl.fit_direction_model(train_by_label_date(rows, cutoff), settings=settings)
+
+
+def swing_holdout_metrics(panel: DataFrame, model: PipelineModel, cutoff_days: int = 35) -> DataFrame:
+    """Holdout metrics of a swing model: trained rows up to the cutoff, scored rows after it."""
+    rows = swing_rows(panel)
+    cutoff = F.date_sub(panel_max_date(panel), cutoff_days)
+    test = mdl.predict_up_probability(model, rows.where(F.col("date") > cutoff), "prob")
+    return mdl.holdout_metrics(train_by_label_date(rows, cutoff), test)
+
+
 def swing_plan(panel: DataFrame, sentiment_store: DataFrame, top: int = 12, weight: float = 0.35,
                budget: float = 250.0, cutoff_days: int = 35,
-               settings: mdl.TreeSettings = mdl.TreeSettings()) -> DataFrame:
-    """Blend model probability with stored sentiment, take the top names, set levels and sizes."""
+               settings: mdl.TreeSettings = mdl.TreeSettings(), model: PipelineModel | None = None) -> DataFrame:
+    """Blend model probability with stored sentiment, take the top names, set levels and sizes.
+
+    ``model`` reuses an already fitted direction model; by default one is fitted here.
+    """
     rows = swing_rows(panel)
     last = panel_max_date(panel)
-    model = mdl.fit_direction_model(train_by_label_date(rows, F.date_sub(last, cutoff_days)), settings=settings)
+    if model is None:
+        model = fit_swing_model(panel, cutoff_days, settings)
     latest = mdl.predict_up_probability(model, rows.where(F.col("date") == last), "ml_prob")
     latest = attach_sentiment(latest, sentiment_store)
     scored = latest.withColumn("score", scoring.blend_edge(F.col("ml_prob"), F.col("sentiment"), weight))
@@ -54,11 +75,12 @@ def swing_plan(panel: DataFrame, sentiment_store: DataFrame, top: int = 12, weig
 
 
 def tomorrow_picks(panel: DataFrame, top: int = 12, budget: float = 300.0, cutoff_days: int = 35,
-                   settings: mdl.TreeSettings = mdl.TreeSettings()) -> DataFrame:
+                   settings: mdl.TreeSettings = mdl.TreeSettings(), model: PipelineModel | None = None) -> DataFrame:
     """Top names by probability on the last session, sized with an equal per-trade budget."""
     rows = swing_rows(panel)
     last = panel_max_date(panel)
-    model = mdl.fit_direction_model(train_by_label_date(rows, F.date_sub(last, cutoff_days)), settings=settings)
+    if model is None:
+        model = fit_swing_model(panel, cutoff_days, settings)
     latest = mdl.predict_up_probability(model, rows.where(F.col("date") == last), "ml_prob")
     picks = latest.orderBy(F.col("ml_prob").desc(), F.col("ticker").asc()).limit(top)
     return scoring.size_equal_capital(picks, budget).select("date", "ticker", "close", "ml_prob", "qty", "capital")

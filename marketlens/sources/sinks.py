@@ -7,6 +7,7 @@ version folder, or appends only rows whose keys are not yet stored.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -82,10 +83,15 @@ def append_new_rows(df: DataFrame, path: str, keys: Sequence[str]) -> int:
     spark = df.sparkSession
     fresh = df.dropDuplicates(list(keys))
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*keys)
-        fresh = fresh.join(stored, list(keys), "left_anti")
-    staging = path.rstrip("/") + "_staging"
-    fresh.write.mode("overwrite").parquet(staging)
+        stored = spark.read.parquet(path).select(*[F.col(k).alias(f"_stored_{k}") for k in keys])
+        # Keys may hold nulls (a story without url or time), so they match null-safely.
+        same = None
+        for k in keys:
+            cond = F.col(k).eqNullSafe(F.col(f"_stored_{k}"))
+            same = cond if same is None else same & cond
+        fresh = fresh.join(stored, same, "left_anti")
+    staging = new_staging_folder(path.rstrip("/") + "_staging")
+    fresh.write.mode("errorifexists").parquet(staging)
     staged = spark.read.parquet(staging)
     count = staged.count()
     if count:
@@ -106,13 +112,19 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
+def new_staging_folder(parent: str) -> str:
+    """A folder name under ``parent`` that no earlier run has used."""
+    return f"{parent.rstrip('/')}/run={uuid.uuid4().hex}"
+
+
 def upsert_partitions(batch: DataFrame, table: str, keys: Sequence[str], partition: str,
                       staging: str) -> None:
     """Replace rows of ``batch``'s keys in a partitioned table, rewriting only touched partitions.
 
     Rows of the touched partitions whose keys are not in the batch are kept.
-    The merged partitions are staged first, so the overwrite never reads the
-    files it replaces. Replaying the same batch gives the same table.
+    The merged partitions are staged first, in a new folder under ``staging``,
+    so the overwrite never reads the files it replaces. Replaying the same
+    batch gives the same table.
     """
     spark = batch.sparkSession
     touched = batch.select(partition).distinct()
@@ -122,5 +134,6 @@ def upsert_partitions(batch: DataFrame, table: str, keys: Sequence[str], partiti
         rows = kept.unionByName(batch.select(*current.columns))
     else:
         rows = batch
-    rows.write.mode("overwrite").parquet(staging)
-    write_partitioned(spark.read.parquet(staging), table, [partition])
+    staged = new_staging_folder(staging)
+    rows.write.mode("errorifexists").parquet(staged)
+    write_partitioned(spark.read.parquet(staged), table, [partition])
