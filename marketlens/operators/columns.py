@@ -33,7 +33,7 @@ def conform_columns(df: DataFrame, aliases: Mapping[str, Sequence[str]] = COLUMN
         if found is None and target == first_column_for and df.columns:
             found = df.columns[0]
         col = F.col(f"`{found}`") if found else F.lit(None)
-        picks.append(col.cast("double" if target == "market_cap_m" else "string").alias(target))
+        picks.append(col.try_cast("double" if target == "market_cap_m" else "string").alias(target))
     return df.select(*picks)
 
 
