@@ -63,13 +63,17 @@ def top_n_per_day(spark: SparkSession, base_dir: str, days: int = 30, n: int = 1
 
 
 def top_per_day(rows: DataFrame, days: int, n: int, score: str = "prob") -> DataFrame:
-    """Keep each of the last ``days`` dates before the final date, and its top ``n`` rows."""
-    dates = rows.select("date").distinct().withColumn(
-        "_back", F.row_number().over(Window.orderBy(F.col("date").desc()))
-    ).where((F.col("_back") >= 2) & (F.col("_back") <= days + 1))
+    """Keep each of the last ``days`` dates before the final date, and its top ``n`` rows.
+
+    The last dates are a top-k over the distinct dates (a per-partition top-k
+    and a small merge); the per-date ranking is a window partitioned by date.
+    """
+    dates = rows.select("date").distinct()
+    final = dates.select(F.max("date")).scalar()
+    kept = dates.orderBy(F.col("date").desc()).limit(days + 1).where(F.col("date") < final)
     w = Window.partitionBy("date").orderBy(F.col(score).desc_nulls_last(), F.col("ticker").asc())
     return (
-        rows.join(dates.select("date"), "date", "left_semi")
+        rows.join(kept, "date", "left_semi")
         .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= n)
         .withColumn("rank", F.col("rank").cast("int"))

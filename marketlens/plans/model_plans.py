@@ -135,12 +135,15 @@ def factor_plan(panel: DataFrame, caps: DataFrame, min_bars: int = 120, min_vol:
 
 
 def _last_dates(panel: DataFrame, count: int, after: Column | None = None) -> DataFrame:
-    """The last ``count`` distinct panel dates before the final date (optionally after a cutoff)."""
+    """The last ``count`` distinct panel dates before the final date (optionally after a cutoff).
+
+    A top-k over the distinct dates, so no single task orders the whole list.
+    """
     dates = panel.select("date").distinct()
     if after is not None:
         dates = dates.where(F.col("date") > after)
-    ranked = dates.withColumn("_back", F.row_number().over(Window.orderBy(F.col("date").desc())))
-    return ranked.where((F.col("_back") >= 2) & (F.col("_back") <= count + 1)).select("date")
+    final = dates.select(F.max("date")).scalar()
+    return dates.orderBy(F.col("date").desc()).limit(count + 1).where(F.col("date") < final)
 
 
 def fixed_model_backtest(panel: DataFrame, days: int = 30, top: int = 12, cutoff_days: int = 35,

@@ -163,3 +163,19 @@ def test_combined_report_laws(spark, small_dir):
         assert r["has_news"] == (r["headline"] is not None and r["headline"] != "no recent headline")
     latest = plans.scan_latest_plan(spark, small_dir).count()
     assert sum(1 for r in rows if r["track"] == "swing") == latest
+
+
+def test_roc_auc_equals_pair_count_with_ties(spark):
+    import random
+    from marketlens.operators.evaluation import roc_auc
+    rnd = random.Random(5)
+    rows = [(round(rnd.random(), 2), rnd.randint(0, 1)) for _ in range(3000)]
+    pos = [p for p, y in rows if y == 1]
+    neg = [p for p, y in rows if y == 0]
+    wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
+    df = spark.createDataFrame(rows, "prob double, y int")
+    for buckets in (1, 7, 1024):
+        got = roc_auc(df, buckets=buckets).first()
+        assert got["positives"] == len(pos) and got["negatives"] == len(neg)
+        assert got["auc"] == pytest.approx(wins / (len(pos) * len(neg)), rel=1e-12)
+    assert roc_auc(df.where("y = 1")).first()["auc"] is None
