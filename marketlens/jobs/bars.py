@@ -106,8 +106,9 @@ def last_bar_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_gap(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Close-to-close gap between each ticker's last two dates."""
-    return screens.daily_gap(load_panel(spark, base_dir))
+    """Close-to-close gap between each ticker's last two dates, from every bar with a valid close."""
+    closes = bars.clean_panel(read_table(spark, base_dir, "price_bars"), require_volume=False)
+    return screens.daily_gap(closes)
 
 
 def eligible_tickers(spark: SparkSession, base_dir: str, as_of: AsOf = None, min_rows: int = 150,

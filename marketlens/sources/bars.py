@@ -50,19 +50,24 @@ def validity_reason(df: DataFrame) -> Column:
     )
 
 
-def valid_bars(price_bars: DataFrame) -> DataFrame:
-    """Raw rows that pass validation, with normalised ticker and NaN as null."""
+def valid_bars(price_bars: DataFrame, require_volume: bool = True) -> DataFrame:
+    """Raw rows that pass validation, with normalised ticker and NaN as null.
+
+    ``require_volume=False`` keeps rows whose volume is missing, for close-only uses.
+    """
+    keep = (
+        F.col("date").isNotNull()
+        & nonempty(F.col("ticker"))
+        & (F.col("close") > 0)
+    )
+    if require_volume:
+        keep = keep & F.col("volume").isNotNull()
     return (
         price_bars
         .withColumn("ticker", strict_ticker(F.col("ticker")))
         .withColumn("close", finite_or_null(F.col("close")))
         .withColumn("volume", finite_or_null(F.col("volume")))
-        .where(
-            F.col("date").isNotNull()
-            & nonempty(F.col("ticker"))
-            & (F.col("close") > 0)
-            & F.col("volume").isNotNull()
-        )
+        .where(keep)
     )
 
 
@@ -81,9 +86,9 @@ def latest_per_key(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_panel(price_bars: DataFrame) -> DataFrame:
+def clean_panel(price_bars: DataFrame, require_volume: bool = True) -> DataFrame:
     """The clean daily panel: validated, normalised, one row per (ticker, date)."""
-    return latest_per_key(valid_bars(price_bars).select(*PANEL_COLUMNS))
+    return latest_per_key(valid_bars(price_bars, require_volume).select(*PANEL_COLUMNS))
 
 
 def panel_as_of(panel: DataFrame, as_of_date: Column | None) -> DataFrame:
