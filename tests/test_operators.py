@@ -179,3 +179,23 @@ def test_roc_auc_equals_pair_count_with_ties(spark):
         assert got["positives"] == len(pos) and got["negatives"] == len(neg)
         assert got["auc"] == pytest.approx(wins / (len(pos) * len(neg)), rel=1e-12)
     assert roc_auc(df.where("y = 1")).first()["auc"] is None
+
+
+def test_headline_linking_by_code_prefix_and_alias(spark):
+    from marketlens.operators.news_text import link_headlines
+    news = spark.createDataFrame([
+        (1, "QX1 wins contract; Quantum-Express shares jump"),   # code and alias of the same ticker
+        (2, "Contaminated water report"),                        # 'AMI' hides inside a word: substring hit
+        (3, "BHP, bhp and B.H.P. all the same"),                 # repeated code counts once
+        (4, None),                                               # no text
+        (5, "Z up"),                                             # one-letter code
+        (6, "AI stocks rally"),                                  # alias shorter than 3 is ignored
+    ], "seq long, headline string")
+    universe = spark.createDataFrame([("QX1",), ("AMI",), ("BHP",), ("Z",)], "ticker string")
+    aliases = spark.createDataFrame(
+        [("QUANTUM EXPRESS", "QX1"), ("AI", "AIX"), ("WATER", "h2o"), ("WATER", "h2o")], "alias string, ticker string"
+    )
+    got = {(r["seq"], r["ticker"], r["method"]) for r in link_headlines(news, universe, aliases).collect()}
+    assert got == {
+        (1, "QX1", "code"), (2, "AMI", "code"), (2, "H2O", "alias"), (3, "BHP", "code"), (5, "Z", "code"),
+    }
