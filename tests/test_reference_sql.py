@@ -84,8 +84,16 @@ def rows_differ(got: list[tuple], expected: list[tuple]) -> str | None:
     return None
 
 
-@pytest.mark.parametrize("table_set", TABLE_SETS)
-@pytest.mark.parametrize("name", sorted(reference_queries()))
+# Queries whose sf0.01 result is empty or a few rows are also checked on the larger set.
+THIN_AT_SMALL_SCALE = (
+    "top_n_per_day", "spike_scanner", "factor_plan", "roc_auc", "threshold_metrics", "ranked_sections",
+    "trade_summary", "earnings_ingest", "gap_scanner", "eligible_tickers",
+)
+CASES = [(name, table_set) for name in sorted(reference_queries()) for table_set in TABLE_SETS]
+CASES += [(name, "sf0.1") for name in THIN_AT_SMALL_SCALE]
+
+
+@pytest.mark.parametrize(("name", "table_set"), CASES)
 def test_job_matches_reference_sql(spark, data_root, table_set, name):
     base_dir = str(data_root / table_set)
     job = getattr(importlib.import_module(f"marketlens.jobs.{reference_queries()[name]}"), name)
