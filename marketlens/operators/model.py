@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -49,9 +50,23 @@ def direction_pipeline(features: Sequence[str] = SWING_FEATURES, settings: TreeS
 
 def fit_direction_model(train: DataFrame, features: Sequence[str] = SWING_FEATURES,
                         settings: TreeSettings = TreeSettings()) -> PipelineModel:
-    """Fit on labelled rows; the label column ``y`` is cast to double for MLlib."""
-    rows = train.where(F.col("y").isNotNull()).withColumn("y", F.col("y").cast("double"))
-    return direction_pipeline(features, settings).fit(rows)
+    """Fit on labelled rows; the label column ``y`` is cast to double for MLlib.
+
+    Boosting makes one distributed pass per tree level, so the training rows
+    (only the feature and label columns) are persisted for the fit and spread
+    over at least as many partitions as the cluster has cores; they are
+    released when the fit ends.
+    """
+    rows = (
+        train.where(F.col("y").isNotNull())
+        .select(*[F.col(c) for c in features], F.col("y").cast("double").alias("y"))
+    )
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    rows = rows.repartition(max(1, cores)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return direction_pipeline(features, settings).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def predict_up_probability(model: PipelineModel, rows: DataFrame, out: str = "prob") -> DataFrame:
