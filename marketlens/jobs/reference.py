@@ -175,15 +175,14 @@ def intraday_daily_close(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_close_from_ticks(ticks: DataFrame) -> DataFrame:
     """Collapse ticks to daily closes. Re-sent ticks (same tick_id) count once.
 
-    Both steps are grouped aggregates with map-side combining: the tick_id
-    dedup and the per-day reduction. A very active symbol is thus spread over
+    Both steps are grouped aggregates with map-side combining: the distinct
+    over re-sent rows and the per-day reduction. A very active symbol is thus spread over
     many tasks until the final merge of partial aggregates.
     """
     valid = ticks.where(F.col("price").isNotNull() & (F.col("price") > 0) & F.col("ts").isNotNull())
-    distinct = valid.groupBy("tick_id").agg(
-        F.first("symbol").alias("symbol"), F.first("ts").alias("ts"),
-        F.first("price").alias("price"), F.first("shares").alias("shares"),
-    )
+    # Re-sent ticks repeat the whole row, so a distinct over the used columns
+    # (a hash aggregate on the key columns, combined map-side) removes them.
+    distinct = valid.select("tick_id", "symbol", "ts", "price", "shares").distinct()
     day = distinct.select(
         light_ticker(F.col("symbol"), ("AU",)).alias("ticker"),
         utc_date_of_epoch(F.col("ts")).alias("date"),
