@@ -14,6 +14,7 @@ from marketlens.operators import scoring, screens
 from marketlens.operators.joins import attach_sentiment as lookup_sentiment
 from marketlens.operators.joins import latest_sentiment, next_bar as attach_next_bar
 from marketlens.operators.joins import refresh_worklist as worklist
+from marketlens.session import cut_lineage
 from marketlens.sources import caps as caps_src
 from marketlens.sources import universe as uni
 from marketlens.sources.tables import read_table
@@ -108,7 +109,7 @@ def volatility_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stops and targets for the panel's last-date rows from the 20-bar deviation of close."""
     panel = load_panel(spark, base_dir)
     feats = ind.add_volatility(panel)
-    picks = screens.latest_cross_section(feats.select("ticker", "date", "close", "std20"))
+    picks = cut_lineage(screens.latest_cross_section(feats.select("ticker", "date", "close", "std20")))
     return scoring.volatility_levels(picks).select("ticker", "close", "v", "stop", "target1", "target2")
 
 
@@ -135,8 +136,9 @@ def size_capped_risk(spark: SparkSession, base_dir: str, rating: str | None = No
 
 
 def _ret5_cross_section(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each ticker's last 5-bar return, materialised once: the percentile pass and the scaling both read it."""
     panel = load_panel(spark, base_dir)
-    return ind.last_bar(ind.add_returns(panel)).select("ticker", "ret5")
+    return cut_lineage(ind.last_bar(ind.add_returns(panel)).select("ticker", "ret5"))
 
 
 def robust_scale(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -151,7 +153,7 @@ def approx_robust_scale(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def factor_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Weighted factor score and rating on each ticker's latest complete factor row."""
-    snap = ind.latest_snapshot(load_panel(spark, base_dir))
+    snap = cut_lineage(ind.latest_snapshot(load_panel(spark, base_dir)))
     return scoring.factor_score(snap).select("ticker", "score", "rating")
 
 

@@ -67,7 +67,8 @@ def swing_plan(panel: DataFrame, sentiment_store: DataFrame, top: int = 12, weig
     latest = attach_sentiment(latest, sentiment_store)
     scored = latest.withColumn("score", scoring.blend_edge(F.col("ml_prob"), F.col("sentiment"), weight))
     picks = scored.orderBy(F.col("score").desc(), F.col("ml_prob").desc(), F.col("ticker").asc()).limit(top)
-    levels = scoring.volatility_levels(picks)
+    # The picks feed both the median of their deviations and the levels; materialise the few rows once.
+    levels = scoring.volatility_levels(cut_lineage(picks))
     sized = scoring.size_equal_capital(levels, budget)
     return sized.select(
         "date", "ticker", "close", "ml_prob", "sentiment", "score", "stop", "target1", "target2", "qty", "capital"
@@ -123,7 +124,9 @@ def factor_plan(panel: DataFrame, caps: DataFrame, min_bars: int = 120, min_vol:
         caps.where(F.col("market_cap_m").isNotNull()).select("ticker", "market_cap_m"), "ticker"
     )
     rows = rows.withColumn("tier", band(F.col("market_cap_m"), FACTOR_TIERS))
-    scored = scoring.factor_score(rows)
+    # One row per ticker, read by the percentile aggregate and by the ranking:
+    # materialised once instead of recomputing the indicator pipeline for each.
+    scored = scoring.factor_score(cut_lineage(rows))
     sized = scoring.size_capped_risk(scored, rating=F.col("rating"))
     w = Window.partitionBy("tier").orderBy(
         F.col("score").desc_nulls_last(), F.col("market_cap_m").desc_nulls_last(), F.col("ticker").asc()
