@@ -52,3 +52,20 @@ def newest_headline(news: DataFrame, nulls_last: bool = True) -> DataFrame:
         F.col("seq"),
     )
     return news.groupBy("ticker").agg(F.max_by("headline", order).alias("headline"))
+
+
+def explode_tagged_news(tagged: DataFrame, time_col: str = "ts_utc", title_col: str = "title",
+                        tickers_col: str = "tickers") -> DataFrame:
+    """News in the tagged layout (one headline with a JSON list of tickers) as one row per ticker.
+
+    Bad or empty JSON gives no rows; tickers are put in strict form, and a
+    ticker listed twice for one headline counts once.
+    """
+    listed = F.from_json(F.col(tickers_col), "array<string>")
+    return (
+        tagged.select(
+            F.col(time_col).alias("ts"), F.col(title_col).alias("headline"),
+            F.explode(F.array_distinct(F.transform(listed, lambda t: strict_ticker(t)))).alias("ticker"),
+        )
+        .where(nonempty(F.col("ticker")))
+    )

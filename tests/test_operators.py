@@ -199,3 +199,15 @@ def test_headline_linking_by_code_prefix_and_alias(spark):
     assert got == {
         (1, "QX1", "code"), (2, "AMI", "code"), (2, "H2O", "alias"), (3, "BHP", "code"), (5, "Z", "code"),
     }
+
+
+def test_tagged_news_layout(spark):
+    from marketlens.sources.news import explode_tagged_news
+    tagged = spark.createDataFrame([
+        (TS, "Two names", '["QX1.AX", "abc", "QX1"]'),
+        (TS, "Broken list", '["QX1", '),        # truncated JSON: no rows
+        (TS, "No names", "[]"),
+        (TS, "Null list", None),
+    ], "ts_utc timestamp, title string, tickers string")
+    got = sorted((r["headline"], r["ticker"]) for r in explode_tagged_news(tagged).collect())
+    assert got == [("Two names", "ABC"), ("Two names", "QX1")]
