@@ -16,7 +16,7 @@ panel AS (
                    PARTITION BY ticker, date
                    ORDER BY loaded_at DESC NULLS LAST, close DESC, high DESC NULLS LAST, low DESC NULLS LAST,
                             open DESC NULLS LAST, volume DESC NULLS LAST, adjusted_close DESC NULLS LAST,
-                            source_file) AS pick
+                            source_file DESC) AS pick
         FROM bars_valid
         WHERE date IS NOT NULL AND ticker IS NOT NULL AND ticker <> '' AND close > 0 AND volume IS NOT NULL
     ) AS ranked

@@ -4,7 +4,7 @@ WITH closes AS (
                    PARTITION BY ticker, date
                    ORDER BY loaded_at DESC NULLS LAST, close DESC, high DESC NULLS LAST, low DESC NULLS LAST,
                             open DESC NULLS LAST, volume DESC NULLS LAST, adjusted_close DESC NULLS LAST,
-                            source_file) AS pick
+                            source_file DESC) AS pick
         FROM (
             SELECT regexp_replace(regexp_replace(upper(trim(ticker)), '\.(AX|ASX)$', ''), '[^A-Z0-9]', '', 'g') AS ticker,
                    date, open, high, low, CASE WHEN isfinite(close) THEN close END AS close,

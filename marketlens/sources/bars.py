@@ -1,15 +1,15 @@
 """Daily bar scans: landed vendor, cache and close-only files into one clean panel.
 
 The panel is keyed by (ticker, date). Revisions and cache copies repeat a key;
-the latest load wins. Deduplication runs on a window partitioned by ticker and
-ordered by (date, loaded_at desc, close desc), so the same hash partitioning and
-sort feed every per-ticker indicator downstream: one exchange for the whole
-feature plan.
+the latest load wins. Deduplication is a grouped ``max`` of a struct whose
+leading fields are the winner order, so repeated copies are combined map-side
+before the shuffle and even a key with very many copies never lands whole in
+one task. Per-ticker indicators then run on one row per session.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import finite_or_null
@@ -20,20 +20,10 @@ PANEL_COLUMNS = (
     "adjusted_close", "source_file", "loaded_at",
 )
 
-# Winner order within one (ticker, date): latest load, then higher close. Among
-# rows equal on both, a copy with more fields filled wins (nulls last), and the
-# remaining keys only make the choice deterministic.
-def _winner_order() -> list:
-    return [
-        F.col("loaded_at").desc_nulls_last(),
-        F.col("close").desc_nulls_last(),
-        F.col("high").desc_nulls_last(),
-        F.col("low").desc_nulls_last(),
-        F.col("open").desc_nulls_last(),
-        F.col("volume").desc_nulls_last(),
-        F.col("adjusted_close").desc_nulls_last(),
-        F.col("source_file").asc_nulls_last(),
-    ]
+# Winner order within one (ticker, date), compared left to right, greatest wins:
+# latest load, then higher close; among rows equal on both, a copy with more
+# fields filled wins (null compares lowest), and the file name decides last.
+WINNER_ORDER = ("loaded_at", "close", "high", "low", "open", "volume", "adjusted_close", "source_file")
 
 
 def validity_reason(df: DataFrame) -> Column:
@@ -77,13 +67,11 @@ def quarantined_bars(price_bars: DataFrame) -> DataFrame:
 
 
 def latest_per_key(df: DataFrame) -> DataFrame:
-    """One row per (ticker, date): latest loaded_at, ties by higher close."""
-    w = Window.partitionBy("ticker").orderBy(F.col("date").asc(), *_winner_order())
-    return (
-        df.withColumn("_prev_date", F.lag("date").over(w))
-        .where(F.col("_prev_date").isNull() | (F.col("_prev_date") != F.col("date")))
-        .drop("_prev_date")
-    )
+    """One row per (ticker, date): latest loaded_at, ties by higher close (see ``WINNER_ORDER``)."""
+    best = F.max(F.struct(*WINNER_ORDER)).alias("_best")
+    return df.groupBy("ticker", "date").agg(best).select(
+        "ticker", "date", *[F.col(f"_best.{c}").alias(c) for c in WINNER_ORDER]
+    ).select(*PANEL_COLUMNS)
 
 
 def clean_panel(price_bars: DataFrame, require_volume: bool = True) -> DataFrame:
