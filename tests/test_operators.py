@@ -107,6 +107,7 @@ def test_sentiment_upsert_is_idempotent(spark, small_dir):
 
 
 def test_sentiment_store_scores_only_missing_days(spark, small_dir):
+    # Stand-in scorers made up for the test: one replies with a fixed score, one always fails.
     def steady_scorer(headlines):
         return "0.4 because reasons"
 
@@ -183,6 +184,7 @@ def test_roc_auc_equals_pair_count_with_ties(spark):
 
 def test_headline_linking_by_code_prefix_and_alias(spark):
     from marketlens.operators.news_text import link_headlines
+    # Made-up headlines, codes and aliases for the test.
     news = spark.createDataFrame([
         (1, "QX1 wins contract; Quantum-Express shares jump"),   # code and alias of the same ticker
         (2, "Contaminated water report"),                        # 'AMI' hides inside a word: substring hit
@@ -203,6 +205,7 @@ def test_headline_linking_by_code_prefix_and_alias(spark):
 
 def test_tagged_news_layout(spark):
     from marketlens.sources.news import explode_tagged_news
+    # Made-up tagged headlines for the test, one with a deliberately truncated ticker list.
     tagged = spark.createDataFrame([
         (TS, "Two names", '["QX1.AX", "abc", "QX1"]'),
         (TS, "Broken list", '["QX1", '),        # truncated JSON: no rows
