@@ -98,3 +98,46 @@ def test_listings_write(spark, small_dir, scratch):
     ingest.write_listings(spark, small_dir, scratch)
     assert spark.read.parquet(f"{scratch}/exchanges").count() == 5
     assert spark.read.parquet(f"{scratch}/tradable_symbols").count() == ingest.listings_ingest(spark, small_dir).count()
+
+
+def test_swing_plan_files_metrics_and_model(spark, small_dir, scratch):
+    path = outputs.write_swing_plan(spark, small_dir, f"{scratch}/plans", f"{scratch}/metrics",
+                                    model_dir=f"{scratch}/models", n_trees=4)
+    day = path.rsplit("trade_plan_", 1)[1]
+    plan = spark.read.option("header", True).csv(path)
+    assert 0 < plan.count() <= 12 and "ml_prob" in plan.columns
+    metrics = spark.read.parquet(f"{scratch}/metrics/holdout_{day}").first()
+    assert metrics["n_train"] > 0 and metrics["n_test"] > 0
+    assert os.path.isdir(f"{scratch}/models/direction_model_{day}")
+
+
+def test_picks_history_replaces_its_date_on_rerun(spark, small_dir, scratch):
+    table = f"{scratch}/picks"
+    outputs.append_picks_history(spark, small_dir, table, n_trees=4)
+    first = spark.read.parquet(table)
+    n = first.count()
+    assert 0 < n <= 12 and set(first.columns) == {"ticker", "close", "prob", "date"}
+    outputs.append_picks_history(spark, small_dir, table, n_trees=4)
+    assert spark.read.parquet(table).count() == n
+
+
+def test_enriched_plan_and_news_summary_files(spark, small_dir, scratch):
+    enriched = outputs.write_enriched_plan(spark, small_dir, scratch)
+    assert enriched.endswith("_enriched")
+    assert spark.read.option("header", True).csv(enriched).count() == plans.scan_latest_plan(spark, small_dir).count()
+    summary = outputs.write_news_summary(spark, small_dir, scratch)
+    assert spark.read.option("header", True).csv(summary).count() > 0
+
+
+def test_eod_bars_and_quarantine(spark, small_dir, scratch):
+    outputs.write_eod_bars(spark, small_dir, f"{scratch}/eod", f"{scratch}/bad", "v1")
+    assert spark.read.parquet(f"{scratch}/eod").count() == ingest.vendor_eod_ingest(spark, small_dir).count()
+    bad = sinks.read_latest_version(spark, f"{scratch}/bad")
+    assert bad is not None and set(bad.columns) >= {"payload_id", "reason"}
+
+
+def test_walk_forward_records_and_summary(spark, tiny_dir, scratch):
+    picks, summary = outputs.write_walk_forward(spark, tiny_dir, scratch, n_trees=2)
+    row = spark.read.parquet(summary).first()
+    n = spark.read.parquet(picks).count()
+    assert row["trades"] + row["null_returns"] == n
