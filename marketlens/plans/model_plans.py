@@ -2,13 +2,14 @@
 
 The feature panel is computed once per job on one exchange by ticker; the
 model is fitted on MLlib; scoring, ranking, sizing and exits are window,
-join and column operations. The walk-forward backtest loops over refit dates
-on the driver (each iteration is a distributed fit), scores only the rows of
-that date, and unions the picks for one ranking, join and aggregate pass.
+join and column operations. The walk-forward backtest submits its refits
+(each a distributed fit) from a few driver threads, scores only the rows of
+each date, and unions the picks for one ranking, join and aggregate pass.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -167,20 +168,30 @@ def fixed_model_backtest(panel: DataFrame, days: int = 30, top: int = 12, cutoff
 
 def walk_forward_backtest(panel: DataFrame, days: int = 30, top: int = 10, budget: float = 300.0,
                           settings: mdl.TreeSettings = mdl.TreeSettings(n_trees=40),
-                          refit_every: int = 1) -> DataFrame:
+                          refit_every: int = 1, parallelism: int = 4) -> DataFrame:
     """Refit on history up to each of the last ``days`` sessions, pick the top names, bracket exits.
 
     Only rows whose label date is on or before the scoring date train the
-    model, so no outcome from after the pick leaks in. The list of refit dates
-    (at most ``days`` values) is the only thing brought to the driver.
+    model, so no outcome from after the pick leaks in. The refits are
+    independent, so up to ``parallelism`` of them are submitted at once from
+    driver threads (as MLlib's model tuning does) and share the cluster. The
+    list of refit dates (at most ``days`` values) is the only thing brought to
+    the driver.
     """
     rows = cut_lineage(swing_rows(panel))
     dates = [r["date"] for r in _last_dates(rows, days).orderBy("date").collect()]
+    step = max(1, refit_every)
+    refit_dates = [day for i, day in enumerate(dates) if i % step == 0]
+
+    def fit(day):
+        return day, mdl.fit_direction_model(train_by_label_date(rows, F.lit(day)), settings=settings)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        fitted = dict(pool.map(fit, refit_dates))
     scored_days = []
     model = None
-    for i, day in enumerate(dates):
-        if model is None or i % max(1, refit_every) == 0:
-            model = mdl.fit_direction_model(train_by_label_date(rows, F.lit(day)), settings=settings)
+    for day in dates:
+        model = fitted.get(day, model)
         todays = rows.where(F.col("date") == F.lit(day))
         scored_days.append(mdl.predict_up_probability(model, todays, "prob").select("date", "ticker", "prob", "close"))
     if not scored_days:
