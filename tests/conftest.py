@@ -53,3 +53,4 @@ def odd_dir(data_root) -> str:
 def scratch(tmp_path) -> str:
     """A fresh folder for tables a test writes."""
     return str(tmp_path)
+
