@@ -223,21 +223,32 @@ def bracket_returns(spark: SparkSession, base_dir: str) -> DataFrame:
     return ev.bracket_exit(df).select("date", "ticker", "close", "exit_price", "exit_kind", "ret", "pnl")
 
 
-def plan_trades(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every plan's trades priced at the next session close, latest plan file per (trade_date, ticker)."""
+def plan_trades(spark: SparkSession, base_dir: str, exit_mode: str = "session") -> DataFrame:
+    """Every plan's trades priced at the exit close, latest plan file per (trade_date, ticker).
+
+    ``exit_mode`` is 'session' (the first panel session after the trade date),
+    'calendar' (the next calendar day, which has no bar on weekends) or 'same_day'.
+    """
     panel = load_panel(spark, base_dir)
     plans = plan_src.plan_versions(_plans(spark, base_dir)).select(
         F.col("plan_date").alias("trade_date"), "ticker",
         F.coalesce(F.col("buy_price"), F.col("close")).alias("buy"), "qty", "capital", "version",
     )
     plans = ev.latest_version(plans, ["trade_date", "ticker"], F.col("version")).drop("version")
-    plans = next_session_after(panel, plans, "trade_date")
+    if exit_mode == "session":
+        plans = next_session_after(panel, plans, "trade_date")
+    elif exit_mode == "calendar":
+        plans = plans.withColumn("next_date", F.date_add(F.col("trade_date"), 1))
+    elif exit_mode == "same_day":
+        plans = plans.withColumn("next_date", F.col("trade_date"))
+    else:
+        raise ValueError(f"unknown exit mode {exit_mode!r}")
     return ev.realized_trades(plans, panel)
 
 
-def realized_pnl_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
+def realized_pnl_ledger(spark: SparkSession, base_dir: str, exit_mode: str = "session") -> DataFrame:
     """The trade ledger: plan trades priced at the next session close, one row per (trade_date, ticker)."""
-    return plan_trades(spark, base_dir)
+    return plan_trades(spark, base_dir, exit_mode)
 
 
 def trade_summary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -214,3 +214,16 @@ def test_tagged_news_layout(spark):
     ], "ts_utc timestamp, title string, tickers string")
     got = sorted((r["headline"], r["ticker"]) for r in explode_tagged_news(tagged).collect())
     assert got == [("Two names", "ABC"), ("Two names", "QX1")]
+
+
+def test_ledger_exit_modes(spark, small_dir):
+    session = {(r["trade_date"], r["ticker"]): r for r in plans.realized_pnl_ledger(spark, small_dir).collect()}
+    same = {(r["trade_date"], r["ticker"]): r for r in plans.realized_pnl_ledger(spark, small_dir, "same_day").collect()}
+    calendar = plans.realized_pnl_ledger(spark, small_dir, "calendar").collect()
+    assert set(same) == set(session) and len(calendar) == len(session)
+    for key, r in same.items():
+        assert r["exit_date"] in (None, key[0])
+    for r in calendar:
+        assert r["exit_date"] in (None, r["trade_date"] + dt.timedelta(days=1))
+    with pytest.raises(ValueError):
+        plans.realized_pnl_ledger(spark, small_dir, "someday")
