@@ -113,7 +113,7 @@ def atr_plan(panel: DataFrame, pooled_news: DataFrame, min_bars: int = 100, cuto
         round_half_even(F.col("stop"), 2).alias("stop"),
         round_half_even(F.col("target"), 2).alias("target"),
         "size",
-    )
+    ).orderBy(F.col("blended").desc_nulls_last(), F.col("ml_prob").desc_nulls_last(), F.col("ticker").asc())
 
 
 def factor_plan(panel: DataFrame, caps: DataFrame, min_bars: int = 120, min_vol: float = 20_000.0,
