@@ -38,9 +38,12 @@ def train_by_label_date(rows: DataFrame, cutoff: Column) -> DataFrame:
 
 
 def fit_swing_model(panel: DataFrame, cutoff_days: int = 35,
-                    settings: mdl.TreeSettings = mdl.TreeSettings()) -> PipelineModel:
-    """The direction model on eligible tickers' rows whose label date is at most max date - ``cutoff_days``."""
-    rows = swing_rows(panel)
+                    settings: mdl.TreeSettings = mdl.TreeSettings(), rows: DataFrame | None = None) -> PipelineModel:
+    """The direction model on eligible tickers' rows whose label date is at most max date - ``cutoff_days``.
+
+    ``rows`` passes already computed swing rows of the panel.
+    """
+    rows = swing_rows(panel) if rows is None else rows
     cutoff = F.date_sub(panel_max_date(panel), cutoff_days)
     return mdl.fit_direction_model(train_by_label_date(rows, cutoff), settings=settings)
 
@@ -60,10 +63,11 @@ def swing_plan(panel: DataFrame, sentiment_store: DataFrame, top: int = 12, weig
 
     ``model`` reuses an already fitted direction model; by default one is fitted here.
     """
-    rows = swing_rows(panel)
+    # Feature rows are read by the fit and by scoring: materialised once in the checkpoint folder.
+    rows = cut_lineage(swing_rows(panel))
     last = panel_max_date(panel)
     if model is None:
-        model = fit_swing_model(panel, cutoff_days, settings)
+        model = fit_swing_model(panel, cutoff_days, settings, rows=rows)
     latest = mdl.predict_up_probability(model, rows.where(F.col("date") == last), "ml_prob")
     latest = attach_sentiment(latest, sentiment_store)
     scored = latest.withColumn("score", scoring.blend_edge(F.col("ml_prob"), F.col("sentiment"), weight))
@@ -79,10 +83,10 @@ def swing_plan(panel: DataFrame, sentiment_store: DataFrame, top: int = 12, weig
 def tomorrow_picks(panel: DataFrame, top: int = 12, budget: float = 300.0, cutoff_days: int = 35,
                    settings: mdl.TreeSettings = mdl.TreeSettings(), model: PipelineModel | None = None) -> DataFrame:
     """Top names by probability on the last session, sized with an equal per-trade budget."""
-    rows = swing_rows(panel)
+    rows = cut_lineage(swing_rows(panel))
     last = panel_max_date(panel)
     if model is None:
-        model = fit_swing_model(panel, cutoff_days, settings)
+        model = fit_swing_model(panel, cutoff_days, settings, rows=rows)
     latest = mdl.predict_up_probability(model, rows.where(F.col("date") == last), "ml_prob")
     picks = latest.orderBy(F.col("ml_prob").desc(), F.col("ticker").asc()).limit(top)
     return scoring.size_equal_capital(picks, budget).select("date", "ticker", "close", "ml_prob", "qty", "capital")
