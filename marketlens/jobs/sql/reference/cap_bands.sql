@@ -6,8 +6,8 @@ WITH caps AS (
 latest AS (
     SELECT ticker, market_cap_m FROM (
         SELECT *, row_number() OVER (PARTITION BY ticker
-                                     ORDER BY fetched_at DESC, market_cap_m DESC NULLS LAST, sector NULLS LAST,
-                                              source NULLS LAST) AS pick
+                                     ORDER BY fetched_at DESC, market_cap_m DESC NULLS LAST, sector DESC NULLS LAST,
+                                              source DESC NULLS LAST) AS pick
         FROM caps WHERE ticker <> ''
     ) WHERE pick = 1
 )

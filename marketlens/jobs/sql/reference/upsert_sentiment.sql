@@ -3,6 +3,6 @@ SELECT date, ticker, sentiment, model, scored_at FROM (
            CASE WHEN isfinite(sentiment) THEN sentiment END AS sentiment, model, scored_at,
            row_number() OVER (PARTITION BY date, regexp_replace(upper(trim(ticker)), '\.AX$', '')
                               ORDER BY scored_at DESC, CASE WHEN isfinite(sentiment) THEN sentiment END DESC NULLS LAST,
-                                       model) AS pick
+                                       model DESC NULLS LAST) AS pick
     FROM daily_sentiment
 ) WHERE pick = 1

@@ -81,21 +81,18 @@ def next_session_after(panel: DataFrame, left: DataFrame, date_col: str) -> Data
 
 
 def latest_sentiment(daily_sentiment: DataFrame) -> DataFrame:
-    """Stored scores, one per (date, ticker): latest scored_at wins, ties by higher score.
+    """Stored scores, one per (date, ticker): latest scored_at wins, ties by higher score (then model name).
 
-    Ticker is upper-cased with a final .AX dropped; NaN is stored as null.
+    Ticker is upper-cased with a final .AX dropped; NaN is stored as null. A
+    grouped ``max`` of a struct led by the order keys combines re-scores map-side.
     """
     df = daily_sentiment.withColumns({
         "ticker": light_ticker(F.col("ticker"), ("AX",)),
         "sentiment": finite_or_null(F.col("sentiment")),
     })
-    w = Window.partitionBy("date", "ticker").orderBy(
-        F.col("scored_at").desc_nulls_last(), F.col("sentiment").desc_nulls_last(), F.col("model").asc()
-    )
-    return (
-        df.withColumn("_rn", F.row_number().over(w))
-        .where(F.col("_rn") == 1)
-        .select("date", "ticker", "sentiment", "model", "scored_at")
+    best = F.max(F.struct("scored_at", "sentiment", "model")).alias("_best")
+    return df.groupBy("date", "ticker").agg(best).select(
+        "date", "ticker", "_best.sentiment", "_best.model", "_best.scored_at"
     )
 
 
