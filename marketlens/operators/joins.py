@@ -42,7 +42,8 @@ def next_bar(panel: DataFrame, left: DataFrame | None = None, mode: str = "sessi
     A ticker with no bar on that date gets nulls; this is an equi-join on
     (ticker, next_date), not the ticker's own next row.
     """
-    left = panel if left is None else left
+    if left is None:
+        return _next_bar_in_panel(panel, mode)
     if mode == "session":
         cal = session_calendar(panel).withColumnRenamed("date", "_d")
         left = left.join(cal, left[date_col] == cal["_d"], "left").drop("_d")
@@ -61,6 +62,35 @@ def next_bar(panel: DataFrame, left: DataFrame | None = None, mode: str = "sessi
     return left.join(exits, ["ticker", "next_date"], "left")
 
 
+def _next_bar_in_panel(panel: DataFrame, mode: str) -> DataFrame:
+    """``next_bar`` for the panel's own rows, without joining the panel to itself.
+
+    next_date is the smallest panel date after a row's date, so a ticker has a
+    bar on next_date exactly when its own next row falls on it: ``lead`` in the
+    per-ticker window gives that row, and only the small session calendar is
+    joined (broadcast by size).
+    """
+    w = Window.partitionBy("ticker").orderBy("date")
+    df = panel.withColumns({
+        "_lead_date": F.lead("date").over(w),
+        "_lead_close": F.lead("close").over(w),
+        "_lead_high": F.lead("high").over(w),
+        "_lead_low": F.lead("low").over(w),
+    })
+    if mode == "session":
+        df = df.join(session_calendar(panel), "date", "left")
+    elif mode == "calendar":
+        df = df.withColumn("next_date", F.date_add(F.col("date"), 1))
+    else:
+        raise ValueError(f"unknown mode {mode!r}")
+    hit = F.col("_lead_date") == F.col("next_date")
+    return df.withColumns({
+        "next_close": F.when(hit, F.col("_lead_close")),
+        "next_high": F.when(hit, F.col("_lead_high")),
+        "next_low": F.when(hit, F.col("_lead_low")),
+    }).drop("_lead_date", "_lead_close", "_lead_high", "_lead_low")
+
+
 def next_session_after(panel: DataFrame, left: DataFrame, date_col: str) -> DataFrame:
     """Attach ``next_date``: the first panel date strictly after ``date_col`` (any date).
 
