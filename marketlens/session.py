@@ -7,8 +7,11 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC wall clock, adaptive execution with skew-join
-# splitting, and Arrow for the few pandas steps.
+# splitting, Arrow for the few pandas steps, and streaming state (days of tick
+# ids awaiting the watermark) kept in RocksDB off the JVM heap.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
