@@ -39,10 +39,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     On a cluster this must be set to shared storage. Only a local-mode session
     without the setting gets a fresh temporary folder, registered for the run.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
