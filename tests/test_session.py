@@ -13,5 +13,5 @@ def test_checkpoint_folder_is_set_once_and_reused(spark):
 
 def test_cut_lineage_keeps_rows(spark):
     df = spark.range(100).selectExpr("id", "id * 2 AS twice")
-    cut = cut_lineage(df.where("id % 3 = 0"))
+    cut = cut_lineage(df.where("twice >= 132"))
     assert cut.count() == 34 and cut.where("twice != id * 2").count() == 0
