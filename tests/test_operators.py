@@ -227,3 +227,22 @@ def test_ledger_exit_modes(spark, small_dir):
         assert r["exit_date"] in (None, r["trade_date"] + dt.timedelta(days=1))
     with pytest.raises(ValueError):
         plans.realized_pnl_ledger(spark, small_dir, "someday")
+
+
+def test_vendor_options_and_band_presets(spark):
+    from marketlens.sources import payloads
+    from marketlens.sources.caps import FACTOR_TIERS, REPORT_BANDS, WATCHLIST_TIERS, band
+    # Made-up vendor payloads for the test.
+    rows = spark.createDataFrame([
+        (1, "ABC.AU", "eod", TS, 200, '[{"date": "2025-01-02", "close": 10, "adjusted_close": 5}, {"Date": "2025-01-03", "Close": "11"}]'),
+        (2, "ABC.AU", "earnings", TS, 200, '{"earnings": [{"code": "ABC", "report_date": "2025-02-01"}, {"code": "ABC", "report_date": "2024-02-01"}]}'),
+    ], "payload_id long, symbol string, endpoint string, fetched_at timestamp, http_status int, body string")
+    closes = {str(r["date"]): r["close"] for r in payloads.flatten_eod(rows, adjusted_as_close=True).collect()}
+    assert closes == {"2025-01-02": 5.0, "2025-01-03": 11.0}
+    kept = payloads.flatten_earnings(rows, from_date="2025-01-01", to_date="2025-12-31").collect()
+    assert [str(r["report_date"]) for r in kept] == ["2025-02-01"]
+    caps = spark.createDataFrame([(25000.0,), (9000.0,), (100.0,), (None,)], "cap double")
+    got = [tuple(r) for r in caps.select(band(F.col("cap"), REPORT_BANDS), band(F.col("cap"), FACTOR_TIERS),
+                                          band(F.col("cap"), WATCHLIST_TIERS, missing="unknown")).collect()]
+    assert got == [("Large-cap", "large", "large"), ("Large-cap", "mid", "mid"), ("Micro-cap", "micro", "micro"),
+                   ("Unclassified", "Unclassified", "unknown")]
