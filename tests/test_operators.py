@@ -246,3 +246,25 @@ def test_vendor_options_and_band_presets(spark):
                                           band(F.col("cap"), WATCHLIST_TIERS, missing="unknown")).collect()]
     assert got == [("Large-cap", "large", "large"), ("Large-cap", "mid", "mid"), ("Micro-cap", "micro", "micro"),
                    ("Unclassified", "Unclassified", "unknown")]
+
+
+def test_headline_linking_by_whole_words(spark):
+    from marketlens.operators.news_text import link_headlines_by_token
+    # Made-up headlines, codes and aliases for the test.
+    news = spark.createDataFrame([
+        (1, "QX1 wins contract; Quantum-Express shares jump"),
+        (2, "Contaminated water report"),
+        (3, "Express delivery for Quantum fans"),     # alias words present but not consecutive
+        (4, None),
+    ], "seq long, headline string")
+    universe = spark.createDataFrame([("QX1",), ("AMI",)], "ticker string")
+    aliases = spark.createDataFrame([("Quantum Express", "QX1"), ("WATER", "h2o")], "alias string, ticker string")
+    got = {(r["seq"], r["ticker"], r["method"]) for r in link_headlines_by_token(news, universe, aliases).collect()}
+    assert got == {(1, "QX1", "code"), (2, "H2O", "alias")}
+
+
+def test_token_linking_is_a_subset_of_substring_linking(spark, small_dir):
+    from marketlens.jobs import news
+    token = news.headline_linking(spark, small_dir, mode="token").select("seq", "ticker")
+    substring = news.headline_linking(spark, small_dir).select("seq", "ticker")
+    assert token.count() > 0 and token.exceptAll(substring).count() == 0
