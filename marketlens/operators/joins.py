@@ -154,3 +154,12 @@ def refresh_worklist(universe: DataFrame, caps: DataFrame, as_of: Column,
     if limit:
         out = out.orderBy("ticker").limit(limit)
     return out
+
+
+def stale_bar_tickers(panel: DataFrame, as_of: Column, max_age_days: int = 3) -> DataFrame:
+    """Tickers whose last bar is more than ``max_age_days`` days before the ``as_of`` date, with that date.
+
+    One grouped ``max`` per ticker, combined map-side.
+    """
+    last = panel.groupBy("ticker").agg(F.max("date").alias("last_date"))
+    return last.where(F.col("last_date") < F.date_sub(F.to_date(as_of), max_age_days))

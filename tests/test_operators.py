@@ -268,3 +268,22 @@ def test_token_linking_is_a_subset_of_substring_linking(spark, small_dir):
     token = news.headline_linking(spark, small_dir, mode="token").select("seq", "ticker")
     substring = news.headline_linking(spark, small_dir).select("seq", "ticker")
     assert token.count() > 0 and token.exceptAll(substring).count() == 0
+
+
+def test_report_variants_units_and_stale_bars(spark, small_dir):
+    from marketlens.operators.joins import stale_bar_tickers
+    from marketlens.plans.reports import swing_report
+    from marketlens.sources.caps import cap_to_millions
+    from marketlens.sources.plans import latest_plain_plan
+    plan = latest_plain_plan(spark.read.parquet(f"{small_dir}/trade_plans.parquet"))
+    for r in swing_report(plan, from_score=True).collect():
+        assert r["tp"] == pytest.approx(round(r["entry"] * 1.03, 2), abs=0.006)
+        assert r["sl"] == pytest.approx(round(r["entry"] * 0.97, 2), abs=0.006)
+    caps = spark.createDataFrame([(2.5, 2500.0, 2.5e9)], "MktCapB double, market_cap_m double, MarketCap double")
+    got = [cap_to_millions(caps, c).first()["market_cap_m"] for c in ("MktCapB", "market_cap_m", "MarketCap")]
+    assert got == [2500.0, 2500.0, 2500.0]
+    panel = bars.load_panel(spark, small_dir)
+    last = panel.groupBy("ticker").agg(F.max("date").alias("d")).collect()
+    as_of = max(r["d"] for r in last)
+    stale = {r["ticker"] for r in stale_bar_tickers(panel, F.lit(as_of)).collect()}
+    assert stale == {r["ticker"] for r in last if (as_of - r["d"]).days > 3}
