@@ -84,6 +84,16 @@ def refresh_worklist(spark: SparkSession, base_dir: str, as_of: AsOf = None, lim
     return worklist(universe, caps_src.latest_caps(caps_raw), as_of_ts, limit=limit)
 
 
+def stale_bar_worklist(spark: SparkSession, base_dir: str, as_of: AsOf = None, max_age_days: int = 3) -> DataFrame:
+    """Tickers whose last clean bar is more than ``max_age_days`` days before as_of (default: the day
+    after the panel's last date): halted, delisted or missing feeds that need a refetch."""
+    from marketlens.operators.joins import stale_bar_tickers
+
+    panel = load_panel(spark, base_dir)
+    as_of_ts = as_of_column(as_of, day_after_last(panel, "date"))
+    return stale_bar_tickers(panel, as_of_ts, max_age_days)
+
+
 def attach_sentiment(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored sentiment on the panel's last date for each ticker of that day, clamped, default 0."""
     panel = load_panel(spark, base_dir)
