@@ -1,6 +1,6 @@
 WITH docs AS (
     SELECT regexp_replace(upper(trim(symbol)), '\.(AU|AX)$', '') AS ticker, fetched_at,
-           CASE WHEN http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' THEN body END AS doc
+           CASE WHEN http_status = 200 AND json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS doc
     FROM vendor_payloads WHERE endpoint = 'fundamentals'
 ),
 fresh AS (

@@ -87,7 +87,7 @@ def rows_differ(got: list[tuple], expected: list[tuple]) -> str | None:
 # Queries whose sf0.01 result is empty or a few rows are also checked on the larger set.
 THIN_AT_SMALL_SCALE = (
     "top_n_per_day", "spike_scanner", "factor_plan", "roc_auc", "threshold_metrics", "ranked_sections",
-    "trade_summary", "earnings_ingest", "gap_scanner", "eligible_tickers",
+    "trade_summary", "earnings_ingest", "gap_scanner", "eligible_tickers", "caps_refresh", "payload_quarantine",
 )
 CASES = [(name, table_set) for name in sorted(reference_queries()) for table_set in TABLE_SETS]
 CASES += [(name, "sf0.1") for name in THIN_AT_SMALL_SCALE]
