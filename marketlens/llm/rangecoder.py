@@ -34,27 +34,30 @@ class Model:
         self.trust = [np.zeros(lanes * SLOTS, dtype=np.int8) for _ in range(2)]
         self.last, self.before = np.zeros(lanes, dtype=np.int64), np.zeros(lanes, dtype=np.int64)
         # How often, at each pair of confidences, order 2, order 1 and neither was right.
-        self.hits = np.ones((lanes * (SURE + 1) ** 2, 3), dtype=np.int32)
+        self.all_states = lanes * (SURE + 1) ** 2
+        self.hits = np.ones(3 * self.all_states, dtype=np.int64)
         self.states = np.arange(lanes) * (SURE + 1) ** 2
-        self.classes = np.repeat(np.arange(CLASSES + 1, dtype=np.int32)[:, None], lanes, axis=1)
-        self.order = np.arange(CLASSES + 1, dtype=np.int32)[:, None]
+        # Running totals of the frequencies of classes.
+        self.classes = np.repeat(np.arange(CLASSES + 1, dtype=np.int16)[:, None], lanes, axis=1)
+        self.order = np.arange(CLASSES + 1, dtype=np.int16)[:, None]
         self.lanes = np.arange(lanes)
 
     def predict(self) -> None:
-        self.slots = (self.base + (self.last * 40503 + self.before * 30011 >> 3) % SLOTS, self.base + self.last * 40503 % SLOTS)
+        self.slots = (self.base + (self.last * 40503 + self.before * 30011 >> 3 & SLOTS - 1), self.base + (self.last * 40503 & SLOTS - 1))
         self.guess = [table[slot] for table, slot in zip(self.guesses, self.slots, strict=True)]
         self.sure = [table[slot] for table, slot in zip(self.trust, self.slots, strict=True)]
         self.state = self.states + self.sure[0] * (SURE + 1) + self.sure[1]
-        self.odds = self.hits[self.state]
-        self.all_odds = self.odds.sum(axis=1).astype(U)
+        self.odds = [self.hits[self.state + event * self.all_states] for event in range(3)]
+        self.all_odds = (self.odds[0] + self.odds[1] + self.odds[2]).astype(U)
         self.all_classes = self.classes[-1].astype(U)
 
     def learn(self, rank: np.ndarray, event: np.ndarray, size: np.ndarray) -> None:
-        self.hits[self.state, event] += 8
+        self.hits[self.state + event * self.all_states] += 8
         full = self.all_odds > 400
         if full.any():
-            self.hits[self.state[full]] = (self.hits[self.state[full]] >> 1) + 1
-        self.classes += (self.order > size) * (event == 2)
+            for event_hits in np.split(self.hits, 3):
+                event_hits[self.state[full]] = (event_hits[self.state[full]] >> 1) + 1
+        self.classes += self.order > np.where(event == 2, size, CLASSES).astype(np.int16)
         for table, trust, slot, guess, sure in zip(self.guesses, self.trust, self.slots, self.guess, self.sure, strict=True):
             right = guess == rank
             table[slot] = np.where(right | (sure > 1), guess, rank)
@@ -77,7 +80,7 @@ def encode(ranks: np.ndarray) -> list[bytes]:
         event = np.where(model.guess[0] == rank, 0, np.where(model.guess[1] == rank, 1, 2))
         first, own = starts(model, event)
         bits, unit = rank + 1 - (1 << size - 1), 1 << SHIFT - size + 1
-        lower, upper = model.classes[size, model.lanes], model.classes[size + 1, model.lanes]
+        lower, upper = (model.classes[size + above, model.lanes].astype(np.int64) for above in (0, 1))
         inner = model.all_classes << U(SHIFT)
         other = event == 2
         at = first * inner + np.where(other, own * ((lower.astype(U) << U(SHIFT)) + ((upper - lower) * unit * bits).astype(U)), U(0))
@@ -102,8 +105,8 @@ def encode(ranks: np.ndarray) -> list[bytes]:
 def starts(model: Model, event: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where an event's share of the odds begins, and how large it is."""
     odds = model.odds
-    first = np.where(event == 0, 0, np.where(event == 1, odds[:, 0], odds[:, 0] + odds[:, 1]))
-    return first.astype(U), odds[model.lanes, event].astype(U)
+    first = odds[0] * (event > 0) + odds[1] * (event > 1)
+    return first.astype(U), np.choose(event, odds).astype(U)
 
 
 def renormal(low: np.ndarray, width: np.ndarray) -> np.ndarray:
@@ -132,13 +135,13 @@ def decode(blocks: list[bytes], steps: int) -> np.ndarray:
         width //= model.all_odds * inner
         value = (code - low) // width
         odd = (value // inner).astype(np.int64)
-        event = (odd >= model.odds[:, 0]).astype(np.int64) + (odd >= model.odds[:, 0] + model.odds[:, 1])
+        event = (odd >= model.odds[0]).astype(np.int64) + (odd >= model.odds[0] + model.odds[1])
         first, own = starts(model, event)
         rest = (value - first * inner) // own
-        size = (model.classes <= (rest >> U(SHIFT)).astype(np.int64)).sum(axis=0) - 1
+        size = np.add.reduce(model.classes <= np.minimum(rest >> U(SHIFT), U(2**15 - 1)).astype(np.int16), axis=0, dtype=np.int8).astype(np.int64) - 1
         other = event == 2
         size = np.where(other, size, 1)
-        lower, upper = model.classes[size, model.lanes], model.classes[size + 1, model.lanes]
+        lower, upper = (model.classes[size + above, model.lanes].astype(np.int64) for above in (0, 1))
         unit = 1 << SHIFT - size + 1
         share = ((upper - lower) * unit).astype(U)
         bits = np.where(other, (rest - (lower.astype(U) << U(SHIFT))) // share, U(0)).astype(np.int64)
