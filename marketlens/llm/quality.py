@@ -118,7 +118,8 @@ def fit_cells(rows: DataFrame, steps: int = 3) -> DataFrame:
 
     From the medians on, each concentration step keeps the half of a cell's rows that lie
     nearest the last fit and fits mean and covariance to them, which never widens the
-    covariance's determinant. The least spreads of `FEATURES` are added to the diagonal, so
+    covariance's determinant. Fits and cuts are written, so the planner knows how few they are
+    and sends them to the rows, whatever one cell's share of these. The least spreads of `FEATURES` are added to the diagonal, so
     statistics that hardly vary don't make tiny deviations outliers.
     """
     names, size = list(FEATURES), range(len(FEATURES))
@@ -129,7 +130,7 @@ def fit_cells(rows: DataFrame, steps: int = 3) -> DataFrame:
     fit = store(medians.select("*", *[F.lit(1 / floors[i] if i == j else 0.0).alias(f"w_{i}_{j}") for j in size for i in size[j:]]))
     for _ in range(steps):
         near = rows.join(fit, "cell").select("cell", *names, distance(names).alias("d"))
-        half = near.join(share_cut(near, F.col("d"), ["cell"]), "cell").where(F.round("d", 3) <= F.col("cut"))
+        half = near.join(store(share_cut(near, F.col("d"), ["cell"])), "cell").where(F.round("d", 3) <= F.col("cut"))
         covariance = lambda i, j: HALF_SPREAD * F.covar_pop(names[i], names[j]) + (floors[i] ** 2 if i == j else 0.0)
         moments = half.groupBy("cell").agg(*[F.avg(names[i]).alias(f"m_{i}") for i in size],
                                            *[covariance(i, j).alias(f"c_{i}_{j}") for j in size for i in size[j:]])

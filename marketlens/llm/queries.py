@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import language, linededup, mixing, packing, quality, simhash, tokenfile, urlrules, vptree
+from marketlens.llm import katz, language, linededup, mixing, packing, quality, simhash, tokenfile, urlrules, vptree
 from marketlens.llm.tables import read
 from marketlens.session import checkpoint_dir
 
@@ -59,6 +59,14 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     return simhash.near_duplicates(read(spark, base_dir, "documents"))
 
 
+def text_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of each text under a model that has not seen the held-out seventh."""
+    docs = read(spark, base_dir, "documents").withColumn("held_out", fold("doc_id", 7) == 2)
+    model = katz.train(docs.where("not held_out"))
+    return katz.score(docs, model).select("doc_id", (fold("doc_id", 7) == 2).alias("held_out"), "n_tokens", "n_known",
+                                          F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
 def url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Host, path and verdict of every page's URL."""
     rules = [spark.createDataFrame(rows, urlrules.RULE_SCHEMA) for rows in (urlrules.HOST_RULES, urlrules.PATTERN_RULES)]
