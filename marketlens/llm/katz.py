@@ -25,6 +25,9 @@ from marketlens.llm.tables import store
 LEAST_SHARE = 1 / 2048
 #: The token after a text's last word, and before its first. No word holds white space.
 END = b"\n"
+#: Rows of scores gathered before they leave a Python worker.
+ROWS = 100_000
+SCORED = ["row", "key", "whole", "n", "known", "base", "score"]
 #: Counts above this one are not discounted.
 RELIABLE = 5
 
@@ -146,6 +149,9 @@ def score_texts(model: Katz) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.D
         for batch in batches:
             rows = []
             for row, text in zip(batch["row"], batch["text"], strict=True):
+                if len(rows) > ROWS:
+                    yield pd.DataFrame(rows, columns=SCORED)
+                    rows = []
                 text = tokens(text)
                 at = places(frequent, text)
                 before, now = at[:-1], at[1:]
@@ -157,7 +163,7 @@ def score_texts(model: Katz) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.D
                 rows.append((row, row, True, len(now), int((now < size).sum()), base[now].sum(), value.sum()))
                 rest = Counter(token for token, i in zip(text, now, strict=True) if i == size)
                 rows += [(row, key_of(token), False, n, 0, 0.0, 0.0) for token, n in rest.items()]
-            yield pd.DataFrame(rows, columns=["row", "key", "whole", "n", "known", "base", "score"])
+            yield pd.DataFrame(rows, columns=SCORED)
 
     return score
 
