@@ -15,7 +15,7 @@ from marketlens.operators.news_text import news_summary
 from marketlens.plans import reports
 from marketlens.plans.scanners import gap_scan
 from marketlens.sources import plans as plan_src
-from marketlens.sources.caps import band, latest_caps
+from marketlens.sources.caps import band, caps_in_millions, latest_caps
 from marketlens.sources.news import in_window, with_strict_ticker
 from marketlens.sources.tables import read_table
 
@@ -162,10 +162,10 @@ def combined_report(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> D
     panel = load_panel(spark, base_dir)
     news = _news(spark, base_dir)
     as_of_ts = as_of_column(as_of, day_after_last(panel, "date"))
-    caps = latest_caps(read_table(spark, base_dir, "market_caps"))
+    caps = latest_caps(caps_in_millions(read_table(spark, base_dir, "market_caps")))
     gaps = gap_scan(panel, caps, news, as_of_ts, max_price=50.0, max_cap=5000.0, min_gap=0.02, top=50)
     swing = reports.with_latest_headline(reports.swing_report(_latest_plan(spark, base_dir)), news, as_of_ts)
-    rows = reports.union_tracks(swing, gaps)
+    rows = reports.fill_headlines(reports.union_tracks(swing, gaps), news, as_of_ts)
     store = latest_sentiment(read_table(spark, base_dir, "daily_sentiment"))
     scores = store.select("date", "ticker", F.col("sentiment"))
     df = (

@@ -48,21 +48,25 @@ def direction_pipeline(features: Sequence[str] = SWING_FEATURES, settings: TreeS
     return Pipeline(stages=[assembler, gbt])
 
 
+ROWS_PER_PARTITION = 20_000
+
+
 def fit_direction_model(train: DataFrame, features: Sequence[str] = SWING_FEATURES,
                         settings: TreeSettings = TreeSettings()) -> PipelineModel:
     """Fit on labelled rows; the label column ``y`` is cast to double for MLlib.
 
     Boosting makes one distributed pass per tree level, so the training rows
-    (only the feature and label columns) are persisted for the fit and spread
-    over at least as many partitions as the cluster has cores; they are
-    released when the fit ends.
+    (only the feature and label columns) are persisted for the fit and
+    released when it ends. MLlib draws each tree's rows per partition, so rows
+    are dealt out and ordered by their values, over a number of partitions that
+    follows from how many there are: any cluster fits the same model.
     """
     rows = (
         train.where(F.col("y").isNotNull())
         .select(*[F.col(c) for c in features], F.col("y").cast("double").alias("y"))
     )
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    rows = rows.repartition(max(1, cores)).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = -(-rows.count() // ROWS_PER_PARTITION) or 1
+    rows = rows.repartition(parts, *features).sortWithinPartitions(*features, "y").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return direction_pipeline(features, settings).fit(rows)
     finally:

@@ -3,8 +3,8 @@
 Scoring is the one step that needs Python: a caller-supplied scorer (any
 function from a list of headlines to a text reply) runs inside ``mapInPandas``
 on Arrow batches of (ticker, date, headlines) rows. Spark decides which keys
-need scoring (an anti-join against the store), bounds each key to its first
-headlines of the day with a ranked window, and performs the upsert.
+need scoring (an anti-join against the store), cuts long days into requests,
+and performs the upsert.
 """
 
 from __future__ import annotations
@@ -55,14 +55,21 @@ def parse_reply(reply: str | None) -> float:
     return max(-1.0, min(1.0, value))
 
 
-def headlines_to_score(news: DataFrame, store: DataFrame, max_headlines: int = 8) -> DataFrame:
-    """Per (ticker, UTC date) without a stored score, its first headlines of that day (ordered)."""
-    day = utc_date_of_epoch(F.unix_seconds(F.col("ts")))
+def headlines_to_score(news: DataFrame, store: DataFrame, per_request: int = 8,
+                       zone: str = "Australia/Sydney") -> DataFrame:
+    """Headlines of every (ticker, day) that has no stored score, in requests of up to ``per_request``.
+
+    A day is the exchange's own, in ``zone``. A day stored with a null score, as after a
+    scorer's outage, counts as not scored.
+    """
+    utc = F.expr("timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds(ts))")
+    day = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc))
     rows = news.where(F.col("ts").isNotNull() & F.col("headline").isNotNull()).withColumn("date", day)
-    missing = rows.join(store.select("date", "ticker"), ["date", "ticker"], "left_anti")
+    scored = store.where(F.col("sentiment").isNotNull()).select("date", "ticker")
+    missing = rows.join(scored, ["date", "ticker"], "left_anti")
     w = Window.partitionBy("ticker", "date").orderBy("ts", "seq")
-    first = missing.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= max_headlines)
-    return first.groupBy("ticker", "date").agg(
+    numbered = missing.withColumn("_rn", F.row_number().over(w))
+    return numbered.groupBy("ticker", "date", F.floor((F.col("_rn") - 1) / per_request).alias("request")).agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("_rn", "headline"))), lambda s: s["headline"]
         ).alias("headlines")
@@ -70,33 +77,35 @@ def headlines_to_score(news: DataFrame, store: DataFrame, max_headlines: int = 8
 
 
 def score_headlines(groups: DataFrame, scorer: Scorer = keyword_scorer) -> DataFrame:
-    """Apply ``scorer`` to each group's headline list inside Arrow-batched Python workers."""
+    """(ticker, date, sentiment): the mean of a day's replies, weighted by their headlines.
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Defined here (not at module level) so it ships by value to the workers.
-        def parse(reply: str | None) -> float:
-            try:
-                value = float(str(reply).strip().split()[0])
-            except (ValueError, IndexError):
-                return 0.0
-            return 0.0 if value != value else max(-1.0, min(1.0, value))
+    ``scorer`` runs on each group's list inside Arrow-batched Python workers. A request
+    that fails has no part in the mean; a day of which all fail has a null score.
+    """
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             scores = []
             for heads in pdf["headlines"]:
                 try:
-                    scores.append(parse(scorer(list(heads))))
+                    scores.append(parse_reply(scorer(list(heads))))
                 except Exception:
-                    scores.append(0.0)
-            yield pd.DataFrame({"ticker": pdf["ticker"], "date": pdf["date"], "sentiment": scores})
+                    scores.append(None)
+            yield pd.DataFrame({"ticker": pdf["ticker"], "date": pdf["date"], "n": pdf["headlines"].map(len),
+                                "score": pd.Series(scores, dtype="float64")})
 
-    return groups.mapInPandas(run, "ticker string, date date, sentiment double")
+    replies = groups.select("ticker", "date", "headlines").mapInPandas(run, "ticker string, date date, n int, score double")
+    replies = replies.withColumn("score", F.when(~F.isnan("score"), F.col("score")))
+    mean = F.try_divide(F.sum(F.col("score") * F.col("n")), F.sum(F.when(F.col("score").isNotNull(), F.col("n"))))
+    return replies.groupBy("ticker", "date").agg(F.round(mean, 6).alias("sentiment"))
 
 
 def update_store(store: DataFrame, news: DataFrame, scored_at: Column, scorer: Scorer = keyword_scorer,
-                 model_name: str = "keyword", max_headlines: int = 8) -> DataFrame:
+                 model_name: str = "keyword", per_request: int = 8) -> DataFrame:
     """The store after scoring every (ticker, day) with headlines but no stored score."""
-    fresh = score_headlines(headlines_to_score(news, store, max_headlines), scorer).select(
+    todo = headlines_to_score(news, store, per_request)
+    fresh = score_headlines(todo, scorer).select(
         "date", "ticker", "sentiment", F.lit(model_name).alias("model"), scored_at.alias("scored_at")
     )
-    return store.select("date", "ticker", "sentiment", "model", "scored_at").unionByName(fresh)
+    kept = store.join(todo.select("date", "ticker").distinct(), ["date", "ticker"], "left_anti")
+    return kept.select("date", "ticker", "sentiment", "model", "scored_at").unionByName(fresh)

@@ -132,7 +132,7 @@ def factor_plan(panel: DataFrame, caps: DataFrame, min_bars: int = 120, min_vol:
     # One row per ticker, read by the percentile aggregate and by the ranking:
     # materialised once instead of recomputing the indicator pipeline for each.
     scored = scoring.factor_score(cut_lineage(rows))
-    sized = scoring.size_capped_risk(scored, rating=F.col("rating"))
+    sized = scoring.size_capped_risk(scored, rating=F.col("rating"), blank_levels=False)
     w = Window.partitionBy("tier").orderBy(
         F.col("score").desc_nulls_last(), F.col("market_cap_m").desc_nulls_last(), F.col("ticker").asc()
     )
@@ -156,8 +156,11 @@ def _last_dates(panel: DataFrame, count: int, after: Column | None = None) -> Da
 
 def fixed_model_backtest(panel: DataFrame, days: int = 30, top: int = 12, cutoff_days: int = 35,
                          settings: mdl.TreeSettings = mdl.TreeSettings()) -> DataFrame:
-    """One model, no refit, scored on the sessions after its cutoff; next-session returns."""
-    rows = swing_rows(panel)
+    """One model, no refit, scored on the sessions after its cutoff; next-session returns.
+
+    Every ticker with a bar on a session is scored: a screen taken on later bars would look ahead.
+    """
+    rows = ind.swing_features(panel, keep=("label_date",))
     cutoff = F.date_sub(panel_max_date(panel), cutoff_days)
     model = mdl.fit_direction_model(train_by_label_date(rows, cutoff), settings=settings)
     days_df = _last_dates(panel, days, after=cutoff)
@@ -166,7 +169,7 @@ def fixed_model_backtest(panel: DataFrame, days: int = 30, top: int = 12, cutoff
     picks = scored.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top)
     exits = next_bar(panel, picks.select("date", "ticker", "prob", "close"))
     return exits.select(
-        "date", "ticker", "prob", "close", "next_close", (F.col("next_close") / F.col("close") - 1).alias("ret1d")
+        "date", "ticker", "prob", "close", "next_close", (F.try_divide("next_close", "close") - 1).alias("ret1d")
     )
 
 
@@ -176,14 +179,15 @@ def walk_forward_backtest(panel: DataFrame, days: int = 30, top: int = 10, budge
     """Refit on history up to each of the last ``days`` sessions, pick the top names, bracket exits.
 
     Only rows whose label date is on or before the scoring date train the
-    model, so no outcome from after the pick leaks in. The refits are
+    model, and every ticker with a bar on that date is scored, so nothing from
+    after the pick leaks in. The refits are
     independent, so up to ``parallelism`` of them are submitted at once from
     driver threads (as MLlib's model tuning does) and share the cluster. The
     list of refit dates (at most ``days`` values) is the only thing brought to
     the driver.
     """
-    rows = cut_lineage(swing_rows(panel))
-    dates = [r["date"] for r in _last_dates(rows, days).orderBy("date").collect()]
+    rows = cut_lineage(ind.swing_features(panel, keep=("label_date",)))
+    dates = [r["date"] for r in _last_dates(panel, days).orderBy("date").collect()]
     step = max(1, refit_every)
     refit_dates = [day for i, day in enumerate(dates) if i % step == 0]
 

@@ -23,7 +23,7 @@ def hourly_news_counts(news: DataFrame, late_delay: str = "14 days") -> DataFram
         news.where(F.col("ts").isNotNull() & F.col("ticker").isNotNull())
         .select(
             light_ticker(F.col("ticker"), ("AX",)).alias("ticker"),
-            F.date_trunc("hour", F.col("ts")).alias("hour"),
+            F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 3600) * 3600).alias("hour"),
             F.trim(F.col("headline")).alias("headline"),
         )
         .where(F.length("ticker") > 0)

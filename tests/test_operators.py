@@ -15,6 +15,7 @@ from marketlens.operators import sentiment as sent
 from marketlens.operators.columns import conform_columns, detect_ticker_column
 from marketlens.operators.joins import latest_sentiment
 from marketlens.sources import bars as bar_src
+from marketlens.sources.news import with_strict_ticker
 
 D0 = dt.date(2025, 1, 1)
 TS = dt.datetime(2025, 1, 2, 8, 0, 0)
@@ -114,7 +115,7 @@ def test_sentiment_store_scores_only_missing_days(spark, small_dir):
     def broken_scorer(headlines):
         raise RuntimeError("scorer down")
 
-    before = latest_sentiment(spark.read.parquet(f"{small_dir}/daily_sentiment.parquet"))
+    before = latest_sentiment(spark.read.parquet(f"{small_dir}/daily_sentiment.parquet")).where("sentiment is not null")
     after = reference.sentiment_store_update(spark, small_dir, scorer=steady_scorer)
     assert after.groupBy("date", "ticker").count().where("count > 1").count() == 0
     kept = after.join(before.select("date", "ticker"), ["date", "ticker"], "left_semi")
@@ -123,7 +124,39 @@ def test_sentiment_store_scores_only_missing_days(spark, small_dir):
     assert added.count() > 0 and {r[0] for r in added.select("sentiment").distinct().collect()} == {0.4}
     failed = reference.sentiment_store_update(spark, small_dir, scorer=broken_scorer)
     new = failed.join(before.select("date", "ticker"), ["date", "ticker"], "left_anti")
-    assert {r[0] for r in new.select("sentiment").distinct().collect()} == {0.0}
+    assert {r[0] for r in new.select("sentiment").distinct().collect()} == {None}
+
+
+def test_sentiment_store_recovers_and_reads_whole_days(spark):
+    # Headlines and replies made up for the test: 30 on one Sydney morning, which is the day before in UTC.
+    from datetime import date, datetime, timezone
+    news = spark.createDataFrame([("ABC", f"story {i}", datetime(2025, 3, 3, 22, i, tzinfo=timezone.utc), i) for i in range(30)],
+                                 "ticker string, headline string, ts timestamp, seq long")
+    store = spark.createDataFrame([(date(2025, 3, 4), "ABC", None, "m", None)],
+                                  "date date, ticker string, sentiment double, model string, scored_at timestamp")
+    sizes = lambda heads: str(0.5 if "story 29" in heads else 0.0)
+
+    def down(heads):
+        raise RuntimeError("scorer down")
+
+    at = F.timestamp_seconds(F.lit(0))
+    outage = sent.update_store(store, news, at, down)
+    assert [(r["date"], r["sentiment"]) for r in outage.collect()] == [(date(2025, 3, 4), None)]
+    after = sent.update_store(outage, news, at, sizes).collect()
+    assert [(r["date"], round(r["sentiment"], 6)) for r in after] == [(date(2025, 3, 4), round(0.5 * 6 / 30, 6))]
+
+
+def test_factor_levels_without_or_with_zero_atr(spark):
+    from marketlens.operators.scoring import size_capped_risk
+    rows = spark.createDataFrame([("a", 10.0, None), ("b", 10.0, 0.0), ("c", 10.0, 1.0), ("d", 0.0, 1.0)], "ticker string, close double, atr14 double")
+    got = {r["ticker"]: (r["stop"], r["target"], r["shares"]) for r in size_capped_risk(rows, blank_levels=False).collect()}
+    assert got == {"a": (None, None, 0), "b": (10.0, 10.0, 0), "c": (8.0, 14.0, 125), "d": (0.01, -0.02, 0)}
+
+
+def test_bracket_exit_survives_a_zero_price(spark):
+    from marketlens.operators.evaluation import bracket_exit
+    row = bracket_exit(spark.createDataFrame([(0.0, 1.0, 1.0, 1.0)], "close double, next_close double, next_high double, next_low double")).first()
+    assert row["ret"] is None and row["pnl"] is None
 
 
 def test_reply_parsing():
@@ -155,12 +188,16 @@ def test_detect_ticker_column(spark):
 def test_combined_report_laws(spark, small_dir):
     rows = plans.combined_report(spark, small_dir).collect()
     tracks = {r["track"] for r in rows}
+    panel_end = F.lit(max(r["date"] for r in rows if r["track"] == "spike")) if "spike" in tracks else F.current_date()
+    news = with_strict_ticker(spark.read.parquet(f"{small_dir}/news_items.parquet")).where(F.col("headline").isNotNull())
+    recent = {r[0] for r in news.where(F.unix_seconds("ts") >= (F.unix_date(panel_end) + 1 - 4) * 86400).select("ticker").distinct().collect()}
     assert tracks <= {"swing", "spike"} and "swing" in tracks
     for r in rows:
         assert r["action"] in {"STRONG BUY", "WATCH", "IGNORE"}
         assert r["cap_band"] in {"Large-cap", "Mid-cap", "Micro-cap", "Unclassified"}
         if r["track"] == "spike":
             assert r["action"] == "IGNORE" and r["prob_pct"] is None
+            assert r["has_news"] == (r["ticker"] in recent)
         assert r["has_news"] == (r["headline"] is not None and r["headline"] != "no recent headline")
     latest = plans.scan_latest_plan(spark, small_dir).count()
     assert sum(1 for r in rows if r["track"] == "swing") == latest
@@ -287,3 +324,33 @@ def test_report_variants_units_and_stale_bars(spark, small_dir):
     as_of = max(r["d"] for r in last)
     stale = {r["ticker"] for r in stale_bar_tickers(panel, F.lit(as_of)).collect()}
     assert stale == {r["ticker"] for r in last if (as_of - r["d"]).days > 3}
+
+
+def test_split_ratios_as_numbers(spark):
+    # Payloads made up for the test.
+    from marketlens.sources.payloads import split_ratios
+    texts = ["2.000000/1.000000", "1/10", " 3 ", "0/1", "-2/1", "1/2/3", "x", None]
+    body = "[" + ",".join(f'{{"date": "2025-01-{i + 1:02d}"' + (f', "split": "{t}"' if t is not None else "") + "}" for i, t in enumerate(texts)) + "]"
+    rows = spark.createDataFrame([("A.AU", "splits", 200, body), ("B.AU", "splits", 200, "oops"), ("C.AU", "splits", 429, body)],
+                                 "symbol string, endpoint string, http_status int, body string")
+    got = {r["date"].day: r["ratio_value"] for r in split_ratios(rows).collect()}
+    assert got == {1: 2.0, 2: 0.1, 3: 3.0, 4: None, 5: None, 6: None, 7: None, 8: None}
+
+
+def test_intraday_gap_scan_never_mixes_series(spark, small_dir):
+    from marketlens.jobs import scans
+    rows = scans.intraday_gap_scanner(spark, small_dir, min_gap=0.0, max_price=1e9, max_cap=1e9, top=0).collect()
+    closes = {}
+    for r in reference.intraday_daily_close(spark, small_dir).collect():
+        closes.setdefault(strict_name(r["ticker"]), {})[r["date"]] = r["close"]
+    assert {r["source"] for r in rows} <= {"intraday", "daily"} and any(r["source"] == "intraday" for r in rows)
+    for r in rows:
+        own = closes.get(r["ticker"])
+        assert (r["source"] == "intraday") == (own is not None)
+        if own:
+            before, last = sorted(own)[-2:]
+            assert (r["date"], r["close"], r["prev_close"]) == (last, own[last], own[before])
+
+
+def strict_name(code):
+    return "".join(c for c in code.upper().strip().removesuffix(".AU") if c.isalnum())
