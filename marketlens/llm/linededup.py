@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
 from marketlens.llm.tables import BLANK, ascii_lower, store, with_columns
 
@@ -75,7 +76,7 @@ def later_lines(min_docs: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd
     return stream
 
 
-@F.pandas_udf("binary")
+@F.pandas_udf(BinaryType())
 def bitmap(dropped: pd.Series) -> pd.Series:
     """One bit per line up to the last dropped one, set if the line stays; deflated."""
     def pack(lines: np.ndarray) -> bytes:
@@ -85,7 +86,7 @@ def bitmap(dropped: pd.Series) -> pd.Series:
     return dropped.map(pack)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def kept_lines(text: pd.Series, keep: pd.Series) -> pd.Series:
     """The lines of each text whose bit is set, and all beyond the bitmap; null without a bitmap."""
     def apply(value: str | None, bits: bytes | None) -> str | None:
