@@ -41,6 +41,12 @@ def as_of_column(as_of: AsOf, fallback: Column) -> Column:
     return F.to_timestamp(F.lit(as_of))
 
 
+def local_date(ts: Column | str, zone: str) -> Column:
+    """Calendar date of an instant in ``zone``, whatever the session's time zone is."""
+    since = F.make_dt_interval(secs=F.unix_seconds(ts))
+    return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), F.lit("1970-01-01").cast("timestamp_ntz") + since))
+
+
 def hours_before(ts: Column, hours: float) -> Column:
     return ts - F.expr(f"INTERVAL {int(round(hours * 3600))} SECONDS")
 

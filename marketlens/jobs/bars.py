@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from marketlens.functions.timeutil import AsOf, as_of_date_column
 from marketlens.operators import indicators as ind
 from marketlens.operators import screens
-from marketlens.sources import bars
+from marketlens.sources import adjustments, bars
 from marketlens.sources.tables import read_table
 
 
@@ -24,6 +24,12 @@ def daily_bars_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_panel(spark, base_dir)
 
 
+def adjusted_price_panel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The exchange's daily bars restated for later splits and dividends, so that returns show real moves only."""
+    return adjustments.adjust_prices(adjustments.exchange_panel(read_table(spark, base_dir, "exchange_bars")),
+                                     adjustments.latest_actions(read_table(spark, base_dir, "corporate_actions")))
+
+
 def panel_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows, distinct tickers and last date of the clean panel."""
     return screens.panel_profile(load_panel(spark, base_dir))

@@ -18,10 +18,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.functions.numeric import utc_date_of_epoch
 from marketlens.jobs import bars as bar_jobs
-from marketlens.jobs import ingest, models, news, plans, reference, scans
+from marketlens.jobs import ingest, models, news, plans, reference, scans, studies
 from marketlens.operators.evaluation import trade_summary
 from marketlens.plans import model_plans as mp
+from marketlens.plans.studies import compare_models
 from marketlens.sources import payloads, sinks
 from marketlens.sources.tables import read_table
 
@@ -124,3 +126,28 @@ def write_walk_forward(spark: SparkSession, base_dir: str, out_root: str, n_tree
     stored = spark.read.parquet(f"{root}/picks")
     trade_summary(stored, by=None).write.mode("overwrite").parquet(f"{root}/summary")
     return f"{root}/picks", f"{root}/summary"
+
+
+def write_adjusted_panel(spark: SparkSession, base_dir: str, table: str) -> None:
+    """The split- and dividend-adjusted panel by date. A new action restates all earlier dates, which are all rewritten."""
+    sinks.write_partitioned(bar_jobs.adjusted_price_panel(spark, base_dir), table, ["date"])
+
+
+def write_news_stories(spark: SparkSession, base_dir: str, store: str, label: str) -> str:
+    """The story table as a new version: late copies can join stories that an earlier version kept apart."""
+    return sinks.write_version(news.news_stories(spark, base_dir), store, label)
+
+
+def write_hourly_spikes(spark: SparkSession, base_dir: str, bars_table: str, report_root: str, **limits) -> str:
+    """The hourly bars by UTC date, and the spike candidates of the last hours as a CSV report, written even when empty."""
+    bars = scans.hourly_bars(spark, base_dir).withColumn("date", utc_date_of_epoch(F.unix_seconds("hour")))
+    sinks.write_partitioned(bars, bars_table, ["date"])
+    path = f"{report_root.rstrip('/')}/hourly_spikes_{_day(spark.read.parquet(bars_table), 'date')}"
+    sinks.write_report_csv(scans.hourly_spike_scanner(spark, base_dir, **limits), path)
+    return path
+
+
+def write_model_comparison(spark: SparkSession, base_dir: str, picks_table: str, summary_store: str, label: str) -> str:
+    """Every stored model's picks with their returns, by date, and the summary read from them."""
+    sinks.write_partitioned(studies.stored_model_picks(spark, base_dir), picks_table, ["date"])
+    return sinks.write_version(compare_models(spark.read.parquet(picks_table)), summary_store, label)

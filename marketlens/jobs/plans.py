@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.numeric import round_half_even
+from marketlens.functions.tickers import strict_ticker
 from marketlens.functions.timeutil import AsOf, as_of_column, day_after_last
 from marketlens.jobs.bars import load_panel
 from marketlens.operators import evaluation as ev
@@ -157,6 +158,15 @@ def union_tracks(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> Data
     return reports.union_tracks(reports.swing_report(_latest_plan(spark, base_dir)), gaps)
 
 
+def spike_report(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
+    """The spike half of the daily report: the daily run's gap candidates with caps, news and sentiment."""
+    news = _news(spark, base_dir)
+    gaps = gap_scan(load_panel(spark, base_dir), latest_caps(caps_in_millions(read_table(spark, base_dir, "market_caps"))), news,
+                    as_of_column(as_of, news.select(F.max("ts")).scalar()), max_price=50.0, max_cap=5000.0, min_gap=0.02, top=50)
+    store = read_table(spark, base_dir, "daily_sentiment")
+    return reports.spike_rows(gaps, news, latest_sentiment(store.withColumn("ticker", strict_ticker("ticker"))))
+
+
 def combined_report(spark: SparkSession, base_dir: str, as_of: AsOf = None) -> DataFrame:
     """The next-day report: both tracks, caps and bands, recent headline, stored sentiment, action."""
     panel = load_panel(spark, base_dir)

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.functions.numeric import round_half_even
+
 
 def by_ticker() -> Window:
     """The one window every per-ticker indicator uses."""
@@ -161,13 +163,19 @@ def atr_features(panel: DataFrame) -> DataFrame:
     return df.where(keep).select("ticker", "date", *ATR_FEATURES, "y")
 
 
-def factor_rows(panel: DataFrame) -> DataFrame:
-    """The factor preset per bar: close, vratio, ret5, dist_to_hh, trend_up, atr14, avgvol20."""
+def factor_rows(panel: DataFrame, trend_places: int | None = None) -> DataFrame:
+    """The factor preset per bar: close, vratio, ret5, dist_to_hh, trend_up, atr14, avgvol20.
+
+    With ``trend_places`` two means that are equal at so many places are no trend.
+    """
     df = add_returns(panel)
     df = add_moving_averages(df, windows=(20, 50))
     df = add_volume_ratio(df)
     df = add_distance_to_high(df)
     df = add_atr(df)
+    if trend_places is not None:
+        above = round_half_even("ma20", trend_places) > round_half_even("ma50", trend_places)
+        df = df.withColumn("trend_up", above.cast("int"))
     return df.select("ticker", "date", *FACTOR_FEATURES)
 
 

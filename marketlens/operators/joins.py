@@ -9,22 +9,6 @@ from marketlens.functions.numeric import clamp, finite_or_null
 from marketlens.functions.tickers import light_ticker
 
 
-# Row limit under which a dimension is broadcast to every task instead of shuffled.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join a dimension to a large frame, broadcasting it only when its row count is proven small.
-
-    The count runs once on the dimension; above ``max_rows`` the join is left
-    to Spark's planner (a shuffle join, with AQE's skew splitting).
-    """
-    if small.count() <= max_rows:
-        return large.join(F.broadcast(small), on, how)
-    return large.join(small, on, how)
-
-
 def session_calendar(panel: DataFrame) -> DataFrame:
     """Each distinct panel date with the next distinct panel date.
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import lexicon as lx
 from marketlens.functions.numeric import utc_date_of_epoch
+from marketlens.functions.timeutil import local_date
 
 Scorer = Callable[[Sequence[str]], str]
 
@@ -62,8 +63,7 @@ def headlines_to_score(news: DataFrame, store: DataFrame, per_request: int = 8,
     A day is the exchange's own, in ``zone``. A day stored with a null score, as after a
     scorer's outage, counts as not scored.
     """
-    utc = F.expr("timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds(ts))")
-    day = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(zone), utc))
+    day = local_date("ts", zone)
     rows = news.where(F.col("ts").isNotNull() & F.col("headline").isNotNull()).withColumn("date", day)
     scored = store.where(F.col("sentiment").isNotNull()).select("date", "ticker")
     missing = rows.join(scored, ["date", "ticker"], "left_anti")

@@ -142,6 +142,43 @@ def factor_plan(panel: DataFrame, caps: DataFrame, min_bars: int = 120, min_vol:
     )
 
 
+def ranked_factor_plan(panel: DataFrame, caps: DataFrame, min_bars: int = 120, min_vol: float = 20_000.0,
+                       per_tier: int = 10, places: int = 9) -> DataFrame:
+    """The factor plan with ranks that float noise cannot change.
+
+    Ratings and ranks use the score rounded to ``places``, equal means are no trend, and
+    share counts round their quotients before they are cut, so reruns agree row by row.
+    """
+    eligible = eligible_tickers(panel, min_rows=min_bars, min_price=float("-inf"), min_vol=min_vol)
+    last = ind.last_bar(ind.factor_rows(panel, trend_places=places))
+    rows = keep_eligible(last, eligible).join(caps.where("market_cap_m IS NOT NULL").select("ticker", "market_cap_m"), "ticker")
+    scored = scoring.factor_score(cut_lineage(rows)).withColumn("_score", round_half_even("score", places))
+    scored = scored.withColumns({"rating": scoring.rating(F.col("_score")), "tier": band(F.col("market_cap_m"), FACTOR_TIERS)})
+    sized = scoring.size_capped_risk(scored, rating=F.col("rating"), blank_levels=False, size_places=6)
+    w = Window.partitionBy("tier").orderBy(F.desc_nulls_last("_score"), F.desc("market_cap_m"), "ticker")
+    return sized.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= per_tier).select(
+        "tier", "rank", "ticker", "close", "market_cap_m", "score", "rating", "stop", "target", "shares")
+
+
+def scored_atr_plan(panel: DataFrame, pooled_news: DataFrame, scores: DataFrame, min_bars: int = 100) -> DataFrame:
+    """The ATR plan from given probabilities (date, ticker, prob), every row ranked.
+
+    The ranking orders one row per ticker; everything before it is spread by ticker.
+    """
+    counts = panel.groupBy("ticker").agg(F.count(F.lit(1)).alias("bars")).where(F.col("bars") > min_bars)
+    latest = ind.latest_complete(keep_eligible(ind.atr_features(panel), counts), ind.ATR_FEATURES)
+    rows = latest.join(scores.select("date", "ticker", "prob"), ["date", "ticker"]).join(
+        pooled_news.select("ticker", "positive_only"), "ticker", "left")
+    rows = rows.withColumn("news_score", F.coalesce("positive_only", F.lit(0.5)))
+    rows = rows.withColumns({
+        "blended": round_half_even(scoring.blend_probability(F.col("prob"), F.col("news_score")), 3),
+        "ml_prob": round_half_even("prob", 3),
+    })
+    order = Window.orderBy(F.desc("blended"), F.desc("ml_prob"), "ticker")
+    return scoring.size_atr_risk(rows, size_places=6).select(
+        F.row_number().over(order).alias("rank"), "ticker", "date", "close", "atr14", "ml_prob", "news_score", "blended", "stop", "target", "size")
+
+
 def _last_dates(panel: DataFrame, count: int, after: Column | None = None) -> DataFrame:
     """The last ``count`` distinct panel dates before the final date (optionally after a cutoff).
 

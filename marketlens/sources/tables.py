@@ -16,6 +16,9 @@ RAW_TABLES = (
     "universe_lines",
     "vendor_payloads",
     "exchanges",
+    "exchange_bars",
+    "corporate_actions",
+    "model_scores",
 )
 
 

@@ -141,3 +141,28 @@ def test_walk_forward_records_and_summary(spark, tiny_dir, scratch):
     row = spark.read.parquet(summary).first()
     n = spark.read.parquet(picks).count()
     assert row["trades"] + row["null_returns"] == n
+
+
+def test_hourly_spikes_write_bars_and_a_report_with_header(spark, small_dir, scratch):
+    path = outputs.write_hourly_spikes(spark, small_dir, f"{scratch}/hours", scratch, min_gap=100.0)
+    text = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path) if f.endswith(".csv"))
+    assert text.splitlines() == ["ticker,hour,close,gap,rel_vol,dollar_vol,market_cap_m,has_news,score,target,stop"]
+    assert spark.read.parquet(f"{scratch}/hours").count() == scans.hourly_bars(spark, small_dir).count() > 0
+
+
+def test_model_comparison_is_summarised_from_the_written_picks(spark, small_dir, scratch):
+    outputs.write_model_comparison(spark, small_dir, f"{scratch}/picks", f"{scratch}/summary", "2025-08-29")
+    picks = spark.read.parquet(f"{scratch}/picks")
+    assert picks.groupBy("model", "date").count().where("count > 10").count() == 0
+    summary = sinks.read_latest_version(spark, f"{scratch}/summary").collect()
+    assert sum(r.trades + r.null_returns for r in summary) == picks.count() > 0
+
+
+def test_adjusted_panel_and_stories_are_written_whole(spark, small_dir, scratch):
+    outputs.write_adjusted_panel(spark, small_dir, f"{scratch}/adjusted")
+    panel = spark.read.parquet(f"{scratch}/adjusted")
+    last = panel.groupBy("ticker").agg(F.max_by("factor", "date").alias("factor"))
+    assert last.where("factor != 1").count() == 0 and panel.where("factor != 1").count() > 0
+    outputs.write_news_stories(spark, small_dir, f"{scratch}/stories", "a")
+    copies = sinks.read_latest_version(spark, f"{scratch}/stories").agg(F.sum("copies")).first()[0]
+    assert copies == spark.read.parquet(f"{small_dir}/news_items.parquet").where("trim(headline) != ''").count()

@@ -39,6 +39,8 @@ def _value(v):
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, bool):
         return int(v)
+    if isinstance(v, list):
+        return tuple(v)
     return v
 
 
