@@ -1,10 +1,14 @@
 """Language-model scores by Katz backoff over words.
 
 Counts are discounted after Good and Turing, and what the discounts free goes to unseen
-words through backoff weights that make every distribution sum to one exactly. The unigram
-table holds every word of the training texts, dealt by word. Bigrams are kept between words
-that each make up `LEAST_SHARE` of all tokens: there are few enough of these for every task
-to hold, and all other words, none of which is frequent, meet their counts in a join.
+words through backoff weights that make every distribution sum to one exactly. Every word
+and every pair of neighbours of the training texts is counted, in tables dealt out by hash.
+
+A text's score is a sum over its words, each with its unigram probability and its weight as
+a history, and over its pairs, where a pair that was seen corrects these two to its own
+probability. So each word and pair is one term, and a text meets its terms in a single join.
+Terms that make up `LEAST_SHARE` of all tokens, of which there are few, are also known to
+every task, so that no task of the join gets all texts with a common word or pair.
 """
 
 from __future__ import annotations
@@ -16,18 +20,21 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import store
 
-#: At most 2,048 words can make up this share of the tokens each, so a table of their bigrams fits in 32 MB.
-LEAST_SHARE = 1 / 2048
+#: At most 131,072 words and as many pairs can make up this share of the tokens each.
+LEAST_SHARE = 2**-17
 #: The token after a text's last word, and before its first. No word holds white space.
 END = b"\n"
-#: Rows of scores gathered before they leave a Python worker.
+#: Tokens whose pairs are counted together before they leave a Python worker.
+CHUNK = 1 << 21
+#: Rows gathered before they leave a Python worker.
 ROWS = 100_000
-SCORED = ["row", "key", "whole", "n", "known", "base", "score"]
+#: No key is greater.
+LAST = np.iinfo(np.int64).max
 #: Counts above this one are not discounted.
 RELIABLE = 5
 
@@ -43,6 +50,36 @@ def key_of(token: bytes) -> int:
     return digest - (digest >> 63 << 64)
 
 
+class Keys(dict):
+    """`key_of` tokens, of which it remembers about a million."""
+
+    def __missing__(self, token: bytes) -> int:
+        if len(self) >= 1 << 20:
+            self.clear()
+        self[token] = key = key_of(token)
+        return key
+
+    def of(self, text: str | None) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, tokens(text)), dtype=np.int64)
+
+
+def pair_keys(before: np.ndarray, now: np.ndarray) -> np.ndarray:
+    """The 64-bit hash of each pair of tokens, from theirs."""
+    bits = before.view(np.uint64)
+    return (bits << np.uint64(17) | bits >> np.uint64(47)).view(np.int64) ^ now
+
+
+def pair_key(before: Column, now: Column) -> Column:
+    """`pair_keys` of columns."""
+    return F.shiftleft(before, 17).bitwiseOR(F.shiftrightunsigned(before, 47)).bitwiseXOR(now)
+
+
+def find(keys: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """The place of each key in a sorted array that ends with `LAST`, whose place those that aren't there get."""
+    at = np.searchsorted(among, keys)
+    return np.where(among[at] == keys, at, len(among) - 1)
+
+
 def count_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """(key, token, n), summed over each batch."""
     for batch in batches:
@@ -52,6 +89,39 @@ def count_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"key": [key_of(x) for x in counts], "token": list(counts), "n": list(counts.values())})
 
 
+def count_pairs(often: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """(deal, before, now, n), summed over about `CHUNK` tokens at a time.
+
+    ``deal`` is the key of the pair's second token, or the pair's own if that token is one of ``often``.
+    """
+    def summed(texts: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+        # Every text ends with the token that stands before the next one's first.
+        now = np.concatenate(texts)
+        before = np.roll(now, 1)
+        order = np.lexsort((now, before))
+        before, now = before[order], now[order]
+        first = np.flatnonzero(np.r_[True, (before[1:] != before[:-1]) | (now[1:] != now[:-1])])
+        n, before, now = np.diff(np.r_[first, len(now)]), before[first], now[first]
+        deal = np.where(find(now, often) < len(often) - 1, pair_keys(before, now), now)
+        for at in range(0, len(n), ROWS):
+            part = slice(at, at + ROWS)
+            yield pd.DataFrame({"deal": deal[part], "before": before[part], "now": now[part], "n": n[part]})
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, texts, size = Keys(), [], 0
+        for batch in batches:
+            for text in batch["text"]:
+                texts.append(keys.of(text))
+                size += len(texts[-1])
+                if size >= CHUNK:
+                    yield from summed(texts)
+                    texts, size = [], 0
+        if texts:
+            yield from summed(texts)
+
+    return count
+
+
 def discounts(having: dict[int, int]) -> np.ndarray:
     """Katz's factor for each count from 0 to `RELIABLE` + 1, from how many types have each count.
 
@@ -66,19 +136,21 @@ def discounts(having: dict[int, int]) -> np.ndarray:
     return found
 
 
+def discounted(n: Column, factors: np.ndarray) -> Column:
+    """Counts times their factors."""
+    return n * F.element_at(F.array(*map(F.lit, factors.tolist())), F.least(n, F.lit(RELIABLE + 1)).cast("int") + 1)
+
+
 @dataclass
 class Katz:
-    """A trained model. ``unigrams`` has (key, token, n); the arrays are over the frequent tokens."""
+    """A trained model. ``terms`` has (key, n, value) of every token and pair; value is a log10."""
 
-    unigrams: DataFrame
+    terms: DataFrame
     total: int
     types: int
     discount: np.ndarray
     freed: float  # counts that the discounts free
-    frequent: dict[bytes, int]
-    counts: np.ndarray
-    bigram: np.ndarray  # log10 probability by (history, token); 0 where the pair was not seen
-    backoff: np.ndarray  # log10 weight of each history; the last one, 0, is that of all others
+    often: pd.DataFrame  # the terms that every task knows, by key
 
     def unigram(self, n: np.ndarray) -> np.ndarray:
         """Probability of tokens that occurred n > 0 times."""
@@ -97,73 +169,64 @@ def having(counts: DataFrame) -> dict[int, int]:
 def train(docs: DataFrame, text: str = "text") -> Katz:
     """Fit the model to all texts of ``docs``; null and empty ones are an `END` alone."""
     texts = docs.select(F.col(text).alias("text"))
-    unigrams = store(texts.mapInPandas(count_tokens, "key long, token binary, n long").groupBy("key", "token").agg(F.sum("n").alias("n")))
+    unigrams = store(texts.mapInPandas(count_tokens, "key long, token binary, n long").groupBy("key", "token").agg(F.sum("n").alias("n")).select("key", "n"))
     total, types = unigrams.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     types_with = having(unigrams)
     discount = discounts(types_with)
     freed = sum(r * types_with.get(r, 0) * (1 - discount[r]) for r in range(1, RELIABLE + 1))
-    often = unigrams.where(F.col("n") >= total * LEAST_SHARE).orderBy(F.desc("n"), "token").toPandas()
-    frequent, counts = {bytes(token): i for i, token in enumerate(often["token"])}, often["n"].to_numpy(dtype=np.int64)
-    size = len(frequent)
-    model = Katz(unigrams, total, types, discount, freed, frequent, counts, np.zeros((size, size)), np.zeros(size + 1))
-
-    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            at = [places(frequent, tokens(value)) for value in batch["text"]]
-            before, now = (np.concatenate([np.zeros(0, dtype=np.int64), *(x[part] for x in at)]) for part in (slice(-1), slice(1, None)))
-            both = (before < size) & (now < size)
-            seen, n = np.unique(before[both] * size + now[both], return_counts=True)
-            yield pd.DataFrame({"pair": seen, "n": n})
-
-    bigrams = store(texts.mapInPandas(count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")))
-    cut, found = discounts(having(bigrams)), bigrams.toPandas()
-    pairs = np.zeros(size * size, dtype=np.int64)
-    pairs[found["pair"].to_numpy(dtype=np.int64)] = found["n"]
-    pairs = pairs.reshape(size, size)
-    share = cut[np.minimum(pairs, RELIABLE + 1)] * pairs / counts[:, None]
+    unigram = lambda n: discounted(n, discount) / (total + 1)
+
+    # Pairs meet the count of their second token where they are summed. Pairs with a common one are
+    # spread by their own key, and its count is sent to them.
+    common = unigrams.where(F.col("n") >= total * LEAST_SHARE)
+    often = np.r_[np.sort(common.select("key").toPandas()["key"].to_numpy(dtype=np.int64)), LAST]
+    summed = texts.mapInPandas(count_pairs(often), "deal long, before long, now long, n long").repartition("deal").groupBy("deal", "before", "now").agg(F.sum("n").alias("n"))
+    rare = unigrams.select(F.col("key").alias("deal"), F.col("n").alias("n_rare")).hint("shuffle_hash")
+    known = F.broadcast(common.select(F.col("key").alias("now"), F.col("n").alias("n_common")))
+    pairs = store(summed.join(rare, "deal", "left").join(known, "now", "left").select("before", "now", "n", F.coalesce("n_common", "n_rare").alias("n_now")))
+
+    cut = discounts(having(pairs))
+    histories = pairs.groupBy("before").agg(F.sum("n").alias("all"), F.sum(discounted(F.col("n"), cut)).alias("given"), F.sum(unigram(F.col("n_now"))).alias("lower"))
     # A history never gives all it has to what has followed it.
-    share *= np.minimum(1, counts / (counts + 1) / np.maximum(share.sum(axis=1), 1e-300))[:, None]
-    lower = np.where(pairs > 0, model.unigram(counts), 0).sum(axis=1)
-    model.backoff[:size] = np.log10((1 - share.sum(axis=1)) / (1 - lower))
-    model.bigram = np.log10(np.where(pairs > 0, share, 1))
-    return model
-
-
-def places(frequent: dict[bytes, int], text: list[bytes]) -> np.ndarray:
-    """`END` and the text's tokens by their number among the frequent ones; all others share the number after these."""
-    other = len(frequent)
-    return np.fromiter((frequent.get(token, other) for token in (END, *text)), dtype=np.int64, count=len(text) + 1)
+    share = F.least(1 / F.col("all"), F.col("all") / (F.col("all") + 1) / F.col("given"))
+    histories = store(histories.withColumn("share", share).select(
+        "before", F.log10("share").alias("share"), F.log10((1 - F.col("share") * F.col("given")) / (1 - F.col("lower"))).alias("backoff")))
+    own = F.log10(discounted(F.col("n"), cut)) + F.col("share") - F.col("backoff") - F.log10(unigram(F.col("n_now")))
+    of_pairs = pairs.join(histories, "before").select(pair_key(F.col("before"), F.col("now")).alias("key"), "n", own.alias("value"))
+    of_tokens = unigrams.join(histories, F.col("key") == F.col("before")).select("key", "n", (F.log10(unigram(F.col("n"))) + F.col("backoff")).alias("value"))
+    terms = store(of_pairs.unionByName(of_tokens))
+    return Katz(terms, total, types, discount, freed, terms.where(F.col("n") >= total * LEAST_SHARE).toPandas().sort_values("key"))
 
 
-def score_texts(model: Katz) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Per text a row with all that frequent tokens decide (``whole``), and a row for each different other token.
+def score_texts(often: pd.DataFrame) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Per text a row with the sums over terms that are ``often`` met, and a row for each different other term.
 
-    The former need no count; their key only spreads them over the join's tasks.
+    The former has no count ``n``; its key only spreads it over the join's tasks.
     """
-    frequent, counts, bigram, backoff = model.frequent, model.counts, model.bigram, model.backoff
-    size, alone = len(frequent), np.r_[np.log10(model.unigram(model.counts)), 0.0]
-    base = np.r_[np.log10(model.counts + 1), 0.0]
-    del counts, model
+    among = np.r_[often["key"].to_numpy(dtype=np.int64), LAST]
+    base, value = np.r_[np.log10(often["n"].to_numpy(dtype=float) + 1), 0.0], np.r_[often["value"].to_numpy(dtype=float), 0.0]
+    names = ["row", "key", "n", "is_token", "n_tokens", "n_known", "base", "score"]
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, parts, size = Keys(), [], 0
+        frame = lambda: pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*parts, strict=True)), strict=True)))
         for batch in batches:
-            rows = []
             for row, text in zip(batch["row"], batch["text"], strict=True):
-                if len(rows) > ROWS:
-                    yield pd.DataFrame(rows, columns=SCORED)
-                    rows = []
-                text = tokens(text)
-                at = places(frequent, text)
-                before, now = at[:-1], at[1:]
-                both = (before < size) & (now < size)
-                direct = np.zeros(len(now))
-                direct[both] = bigram[before[both], now[both]]
-                # The pair's own probability if it was seen, else the history's weight times the token's.
-                value = np.where(direct < 0, direct, backoff[before] + alone[now])
-                rows.append((row, row, True, len(now), int((now < size).sum()), base[now].sum(), value.sum()))
-                rest = Counter(token for token, i in zip(text, now, strict=True) if i == size)
-                rows += [(row, key_of(token), False, n, 0, 0.0, 0.0) for token, n in rest.items()]
-            yield pd.DataFrame(rows, columns=SCORED)
+                now = keys.of(text)
+                pairs = pair_keys(np.roll(now, 1), now)
+                at, at_pairs = find(now, among), find(pairs, among)
+                rare = at == len(among) - 1
+                (own, n), (both, n_both) = (np.unique(x, return_counts=True) for x in (now[rare], pairs[at_pairs == len(among) - 1]))
+                rest = np.zeros(len(own) + len(both))
+                parts.append((
+                    np.full(len(rest) + 1, row), np.r_[row, own, both], np.r_[0, n, n_both], np.arange(len(rest) + 1) <= len(own),
+                    np.r_[len(now), rest], np.r_[len(now) - rare.sum(), rest], np.r_[base[at].sum(), rest], np.r_[value[at].sum() + value[at_pairs].sum(), rest]))
+                size += len(rest) + 1
+                if size >= ROWS:
+                    yield frame()
+                    parts, size = [], 0
+        if parts:
+            yield frame()
 
     return score
 
@@ -175,15 +238,15 @@ def score(docs: DataFrame, model: Katz, key: str = "doc_id", text: str = "text")
     unigrams with one unseen type. Rows with equal keys are scored together.
     """
     parts = docs.select(F.col(key).cast("long").alias("row"), F.col(text).alias("text")).mapInPandas(
-        score_texts(model), "row long, key long, whole boolean, n long, known long, base double, score double")
-    counts = model.unigrams.select(F.col("key").alias("token_key"), F.col("n").alias("count"))
-    count, is_token = F.coalesce("count", F.lit(0)), ~F.col("whole")
-    factor = F.element_at(F.array(*map(F.lit, model.discount.tolist())), F.least(count, F.lit(RELIABLE + 1)).cast("int") + 1)
-    alone = F.log10(F.when(count > 0, factor * count / (model.total + 1)).otherwise(model.unseen()))
-    sums = parts.join(counts, parts["key"] == counts["token_key"], "left").groupBy("row").agg(
-        F.sum(F.when(~is_token, F.col("n"))).alias("n_tokens"),
-        F.sum(F.when(is_token, F.when(count > 0, F.col("n")).otherwise(0)).otherwise(F.col("known"))).alias("n_known"),
-        F.sum(F.when(is_token, F.col("n") * F.log10(count + 1)).otherwise(F.col("base"))).alias("base"),
-        F.sum(F.when(is_token, F.col("n") * alone).otherwise(F.col("score"))).alias("score"))
+        score_texts(model.often), "row long, key long, n long, is_token boolean, n_tokens double, n_known double, base double, score double")
+    terms = model.terms.select("key", F.col("n").alias("count"), "value").hint("shuffle_hash")
+    is_token, count = F.col("is_token"), F.coalesce("count", F.lit(0))
+    # A pair that was never seen leaves its tokens' terms as they are.
+    value = F.coalesce("value", F.when(is_token, float(np.log10(model.unseen()))).otherwise(0.0))
+    sums = parts.join(terms, "key", "left").groupBy("row").agg(
+        F.sum("n_tokens").cast("long").alias("n_tokens"),
+        F.sum(F.col("n_known") + F.when(is_token & (count > 0), F.col("n")).otherwise(0)).cast("long").alias("n_known"),
+        F.sum(F.col("base") + F.when(is_token, F.col("n") * F.log10(count + 1)).otherwise(0.0)).alias("base"),
+        F.sum(F.col("score") + F.col("n") * value).alias("score"))
     least = np.log10(float(model.total + model.types + 1))
     return sums.select(F.col("row").alias(key), "n_tokens", "n_known", (F.col("base") - F.col("n_tokens") * float(least)).alias("base_score"), "score")

@@ -202,20 +202,38 @@ def test_languages_of_unseen_and_mixed_texts(spark):
     assert [s["lang"] for s in next(r["f"]["spans"] for r in got if r["text"] == mixed)] == ["aa", "bb"]
 
 
-def test_katz_sums_to_one_and_counts_match(docs):
+@pytest.mark.parametrize("share", [katz.LEAST_SHARE, 0.05, 2])
+def test_katz_sums_to_one_and_counts_match(docs, monkeypatch, share):
+    # However many terms every task knows, all pairs of the texts are in the model.
+    monkeypatch.setattr(katz, "LEAST_SHARE", share)
     model = katz.train(docs)
-    counts = Counter(token for row in docs.collect() for token in katz.tokens(row["text"]))
+    texts = {row["doc_id"]: katz.tokens(row["text"]) for row in docs.collect()}
+    counts = Counter(token for own in texts.values() for token in own)
+    pairs = Counter(pair for own in texts.values() for pair in zip([katz.END, *own], own, strict=False))
     assert (model.total, model.types) == (sum(counts.values()), len(counts))
-    n = np.array(list(counts.values()))
-    assert math.isclose(model.unigram(n).sum() + model.unseen(), 1)
-    alone = model.unigram(model.counts)
-    for history in range(len(model.frequent)):
-        seen = model.bigram[history] < 0
-        assert math.isclose((10 ** model.bigram[history][seen]).sum() + 10 ** model.backoff[history] * (1 - alone[seen].sum()), 1)
+    assert math.isclose(model.unigram(np.array(list(counts.values()))).sum() + model.unseen(), 1)
+    alone = {token: float(model.unigram(np.array([n]))[0]) for token, n in counts.items()}
+    terms = {r["key"]: (r["n"], r["value"]) for r in model.terms.collect()}
+    key = lambda *pair: int(katz.pair_keys(*(np.array([katz.key_of(token)]) for token in pair))[0])
+    assert len(terms) == len(counts) + len(pairs) and all(terms[key(*pair)][0] == n for pair, n in pairs.items())
+    backoff = {token: 10 ** terms[katz.key_of(token)][1] / alone[token] for token in counts}
+    given = {(a, b): 10 ** terms[key(a, b)][1] * backoff[a] * alone[b] for a, b in pairs}
+    for history in counts:
+        seen = [b for a, b in pairs if a == history]
+        assert math.isclose(sum(given[history, b] for b in seen) + backoff[history] * (1 - sum(alone[b] for b in seen)), 1)
     for row in katz.score(docs, model).collect():
-        own = katz.tokens(next(r["text"] for r in docs.collect() if r["doc_id"] == row["doc_id"]))
+        own = texts[row["doc_id"]]
         base = sum(math.log10((counts[t] + 1) / (model.total + model.types + 1)) for t in own)
-        assert (row["n_tokens"], row["n_known"]) == (len(own), len(own)) and math.isclose(row["base_score"], base) and row["score"] < 0
+        assert (row["n_tokens"], row["n_known"]) == (len(own), len(own)) and math.isclose(row["base_score"], base)
+        assert math.isclose(row["score"], sum(math.log10(given[pair]) for pair in zip([katz.END, *own], own, strict=False)))
+
+
+def test_katz_knows_pairs_of_rare_words(spark):
+    common = " ".join(["common"] * 5000)
+    model = katz.train(spark.createDataFrame([(common,), ("rare words",), ("other pair",)], "text string"))
+    rows = spark.createDataFrame([(1, "rare words"), (2, "rare pair"), (3, "new words")], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in katz.score(rows, model).collect()}
+    assert got[1]["score"] > got[2]["score"] + 1 and got[3]["n_known"] == 2
 
 
 def test_url_verdicts(spark):
