@@ -205,13 +205,13 @@ def score_texts(often: pd.DataFrame) -> Callable[[Iterator[pd.DataFrame]], Itera
     """
     among = np.r_[often["key"].to_numpy(dtype=np.int64), LAST]
     base, value = np.r_[np.log10(often["n"].to_numpy(dtype=float) + 1), 0.0], np.r_[often["value"].to_numpy(dtype=float), 0.0]
-    names = ["row", "key", "n", "is_token", "n_tokens", "n_known", "base", "score"]
+    names = ["row", "key", "n", "is_token", "n_tokens", "n_known", "base", "score", "name"]
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys, parts, size = Keys(), [], 0
         frame = lambda: pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*parts, strict=True)), strict=True)))
         for batch in batches:
-            for row, text in zip(batch["row"], batch["text"], strict=True):
+            for row, name, text in zip(batch["row"], batch["name"], batch["text"], strict=True):
                 now = keys.of(text)
                 pairs = pair_keys(np.roll(now, 1), now)
                 at, at_pairs = find(now, among), find(pairs, among)
@@ -220,7 +220,8 @@ def score_texts(often: pd.DataFrame) -> Callable[[Iterator[pd.DataFrame]], Itera
                 rest = np.zeros(len(own) + len(both))
                 parts.append((
                     np.full(len(rest) + 1, row), np.r_[row, own, both], np.r_[0, n, n_both], np.arange(len(rest) + 1) <= len(own),
-                    np.r_[len(now), rest], np.r_[len(now) - rare.sum(), rest], np.r_[base[at].sum(), rest], np.r_[value[at].sum() + value[at_pairs].sum(), rest]))
+                    np.r_[len(now), rest], np.r_[len(now) - rare.sum(), rest], np.r_[base[at].sum(), rest], np.r_[value[at].sum() + value[at_pairs].sum(), rest],
+                    np.array([name] + [None] * len(rest), dtype=object)))
                 size += len(rest) + 1
                 if size >= ROWS:
                     yield frame()
@@ -235,18 +236,19 @@ def score(docs: DataFrame, model: Katz, key: str = "doc_id", text: str = "text")
     """(``key``, n_tokens, n_known, base_score, score) of every text.
 
     ``score`` is the model's log10 probability of the text, ``base_score`` that of add-one
-    unigrams with one unseen type. Rows with equal keys are scored together.
+    unigrams with one unseen type. Rows with equal or null keys get a score each.
     """
-    parts = docs.select(F.col(key).cast("long").alias("row"), F.col(text).alias("text")).mapInPandas(
-        score_texts(model.often), "row long, key long, n long, is_token boolean, n_tokens double, n_known double, base double, score double")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("string").alias("name"), F.col(text).alias("text"))
+    parts = rows.mapInPandas(
+        score_texts(model.often), "row long, key long, n long, is_token boolean, n_tokens double, n_known double, base double, score double, name string").withColumn("name", F.col("name").cast(docs.schema[key].dataType))
     terms = model.terms.select("key", F.col("n").alias("count"), "value").hint("shuffle_hash")
     is_token, count = F.col("is_token"), F.coalesce("count", F.lit(0))
     # A pair that was never seen leaves its tokens' terms as they are.
     value = F.coalesce("value", F.when(is_token, float(np.log10(model.unseen()))).otherwise(0.0))
     sums = parts.join(terms, "key", "left").groupBy("row").agg(
-        F.sum("n_tokens").cast("long").alias("n_tokens"),
+        F.max("name").alias("name"), F.sum("n_tokens").cast("long").alias("n_tokens"),
         F.sum(F.col("n_known") + F.when(is_token & (count > 0), F.col("n")).otherwise(0)).cast("long").alias("n_known"),
         F.sum(F.col("base") + F.when(is_token, F.col("n") * F.log10(count + 1)).otherwise(0.0)).alias("base"),
         F.sum(F.col("score") + F.col("n") * value).alias("score"))
     least = np.log10(float(model.total + model.types + 1))
-    return sums.select(F.col("row").alias(key), "n_tokens", "n_known", (F.col("base") - F.col("n_tokens") * float(least)).alias("base_score"), "score")
+    return sums.select(F.col("name").alias(key), "n_tokens", "n_known", (F.col("base") - F.col("n_tokens") * float(least)).alias("base_score"), "score")

@@ -236,6 +236,14 @@ def test_katz_knows_pairs_of_rare_words(spark):
     assert got[1]["score"] > got[2]["score"] + 1 and got[3]["n_known"] == 2
 
 
+def test_katz_scores_every_row(spark, monkeypatch):
+    monkeypatch.setattr(katz, "LEAST_SHARE", 2)
+    rows = [(2**60 + 1, "one two"), (2**60 + 1, "three"), (None, "one"), (None, "one two three four")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = katz.score(docs, katz.train(docs)).collect()
+    assert Counter((r["doc_id"], r["n_tokens"]) for r in got) == Counter((key, len(katz.tokens(text))) for key, text in rows)
+
+
 def test_url_verdicts(spark):
     urls = {
         "http://a.example.net/en/1": ("a.example.net", "/en/1", "example.net/en/", "allow"), "HTTP://B.NET/x?y": ("b.net", "/x", "net/", "block"),
