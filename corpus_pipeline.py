@@ -14,10 +14,21 @@ from marketlens.llm.queries import tokenizer_path
 from marketlens.llm.tables import read, store
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``_row`` that only rows alike in every column share.
+
+    Keys sort by doc_id, null ids last.
+    """
+    nulls = [F.col(f"`{c}`").isNull() for c in docs.columns]
+    content = F.xxhash64(*[F.col(f"`{c}`") for c in docs.columns], *nulls)
+    return docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", content.alias("content")))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    bad = quality.judge_quality(docs).where("not kept").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_key(docs)
+    bad = quality.judge_quality(rows, key="_row").where("not kept").select("_row")
+    return rows.join(bad, "_row", "left_anti").select(docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -27,9 +38,10 @@ def drop_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near copies: that with the smallest id, and of repeated rows one."""
+    rows = with_row_key(docs)
+    first = simhash.near_duplicates(rows, key="_row").where("_row = component_id").select("_row")
+    return rows.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
