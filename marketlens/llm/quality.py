@@ -17,6 +17,8 @@ from marketlens.llm.tables import BLANK, store
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 WINDOW = 8
+#: The cell of all documents; others are named by JSON arrays that aren't empty.
+ALL = "[]"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -140,13 +142,13 @@ def fit_cells(rows: DataFrame, steps: int = 3) -> DataFrame:
 
 def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", source: str = "source",
                   min_words: int = 20, max_repeated: int = 30, max_distance: float = 6.0, min_cell: int = 200) -> DataFrame:
-    """Per row of ``docs``: ``key``, `STATISTICS`, base_failed, distance (null if not judged) and kept.
+    """Per row of ``docs``: ``key``, `STATISTICS`, base_failed, distance (null if that is true) and kept.
 
     A text fails the base rules with fewer than ``min_words`` words or over ``max_repeated``
     per cent of them in repeated windows. Others are kept unless they lie over
-    ``max_distance`` spreads from their language and source. Languages' sources with under
-    ``min_cell`` such documents are judged together, and where even these are fewer, the base
-    rules alone decide. Null languages and sources are values of their own; a null or empty text
+    ``max_distance`` spreads from their language and source. Where these have under ``min_cell`` such
+    documents, the fit is over the whole language, and where that has fewer too, over all
+    documents. Null languages and sources are values of their own; a null or empty text
     has no words and fails.
     """
     rows = docs.select(F.col(key).alias("key"), F.to_json(F.array(F.col(lang).cast("string"), F.col(source).cast("string"))).alias("fine"),
@@ -155,12 +157,14 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     rows = store(rows.select("key", "fine", "coarse", "s.*").withColumn("base_failed", failed)
                  .withColumns({name: feature().cast("double") for name, (feature, _) in FEATURES.items()}))
     passed = rows.where("not base_failed")
-    large = passed.groupBy("fine", "coarse").count()
-    shared = large.where(F.col("count") < min_cell).groupBy("coarse").agg(F.sum("count").alias("count")).where(F.col("count") >= min_cell)
-    cells = large.join(shared.select("coarse", F.lit(True).alias("shared")), "coarse", "left").select("fine", F.when(
-        F.col("count") >= min_cell, F.col("fine")).when(F.col("shared"), F.col("coarse")).alias("cell"))
-    cells = store(cells.where("cell is not null"))
-    fit = fit_cells(passed.join(cells, "fine"))
+    sizes = passed.groupBy("fine", "coarse").count()
+    languages = sizes.groupBy("coarse").agg(F.sum("count").alias("of_language"))
+    cells = store(sizes.join(languages, "coarse").select("fine", "coarse", F.when(F.col("count") >= min_cell, F.col("fine")).when(
+        F.col("of_language") >= min_cell, F.col("coarse")).otherwise(ALL).alias("cell")))
+    # A document is in the fit of its source, and in the wider ones that any small source needs.
+    members = cells.select("fine", F.explode(F.array("fine", "coarse", F.lit(ALL))).alias("cell")).join(cells.select("cell").distinct(), "cell", "left_semi")
+    fit = fit_cells(passed.join(store(members), "fine"))
+    cells = cells.select("fine", "cell")
     judged = rows.join(cells, "fine", "left").join(fit, "cell", "left").withColumn("distance", F.when(~F.col("base_failed"), distance(list(FEATURES))))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= max_distance)
     return judged.select(F.col("key").alias(key), *STATISTICS, "base_failed", "distance", kept.alias("kept"))

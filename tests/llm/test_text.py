@@ -52,6 +52,17 @@ def test_quality_rejects_outliers_only(spark):
     assert {r["doc_id"] for r in rows.where("kept").collect()} == {row[0] for row in clean}
 
 
+@pytest.mark.parametrize("n", [30, 300])
+def test_quality_judges_small_sources(spark, n):
+    rnd = random.Random(5)
+    text = lambda end="": " ".join("".join(rnd.choice("abcdefgh") for _ in range(rnd.randint(2, 8))) + end for _ in range(60))
+    clean = [(i, text(), "en", "large") for i in range(n)] + [(1000 + i, text(), "en", "small") for i in range(10)] + [(2000, text(), "fr", None)]
+    junk = [(3000, text("&&&"), "en", "small"), (3001, text("&&&"), "fr", None), (3002, text("&&&"), None, "large")]
+    rows = quality.judge_quality(spark.createDataFrame(clean + junk, "doc_id long, text string, lang string, source string"))
+    got = {r["doc_id"]: r for r in rows.collect()}
+    assert all(r["distance"] is not None for r in got.values()) and {i for i, r in got.items() if r["kept"]} == {row[0] for row in clean}
+
+
 def test_lines_match_brute_force(docs):
     rows = {r["doc_id"]: r["text"] for r in docs.collect()}
     where = defaultdict(set)
