@@ -17,8 +17,10 @@ BLOCK = 4096
 #: Contexts remembered per order and block.
 SLOTS = 2048
 #: Ranks are coded as the length of rank + 1 in bits, whose frequency adapts, and the bits after the first.
+#: These classes hold 65,535 different ids; `Model` takes more for more ids, up to `MOST_IDS`, where ranges get too narrow.
 CLASSES = 17
 SHIFT = 16
+MOST_IDS = 2**20 - 1
 #: Each order's confidence runs from 0 to 3 with its last hits in a context.
 SURE = 3
 TOP, BOTTOM = np.uint64(1 << 48), np.uint64(1 << 40)
@@ -26,9 +28,13 @@ U = np.uint64
 
 
 class Model:
-    """The state of ``lanes`` blocks, coded in step."""
+    """The state of ``lanes`` blocks of ``n_ids`` different ids, coded in step."""
 
-    def __init__(self, lanes: int) -> None:
+    def __init__(self, lanes: int, n_ids: int) -> None:
+        if n_ids > MOST_IDS:
+            raise ValueError(f"{n_ids} different ids are more than {MOST_IDS}")
+        self.n_classes = max(CLASSES, n_ids.bit_length() + 1)
+        self.shift = max(SHIFT, self.n_classes - 2)
         self.base = np.arange(lanes) * SLOTS
         self.guesses = [np.zeros(lanes * SLOTS, dtype=np.int32) for _ in range(2)]
         self.trust = [np.zeros(lanes * SLOTS, dtype=np.int8) for _ in range(2)]
@@ -38,8 +44,8 @@ class Model:
         self.hits = np.ones(3 * self.all_states, dtype=np.int64)
         self.states = np.arange(lanes) * (SURE + 1) ** 2
         # Running totals of the frequencies of classes.
-        self.classes = np.repeat(np.arange(CLASSES + 1, dtype=np.int16)[:, None], lanes, axis=1)
-        self.order = np.arange(CLASSES + 1, dtype=np.int16)[:, None]
+        self.classes = np.repeat(np.arange(self.n_classes + 1, dtype=np.int16)[:, None], lanes, axis=1)
+        self.order = np.arange(self.n_classes + 1, dtype=np.int16)[:, None]
         self.lanes = np.arange(lanes)
 
     def predict(self) -> None:
@@ -57,7 +63,7 @@ class Model:
         if full.any():
             for event_hits in np.split(self.hits, 3):
                 event_hits[self.state[full]] = (event_hits[self.state[full]] >> 1) + 1
-        self.classes += self.order > np.where(event == 2, size, CLASSES).astype(np.int16)
+        self.classes += self.order > np.where(event == 2, size, self.n_classes).astype(np.int16)
         for table, trust, slot, guess, sure in zip(self.guesses, self.trust, self.slots, self.guess, self.sure, strict=True):
             right = guess == rank
             table[slot] = np.where(right | (sure > 1), guess, rank)
@@ -69,21 +75,21 @@ def bit_length(values: np.ndarray) -> np.ndarray:
     return np.frexp(values.astype(np.float64))[1].astype(np.int64)
 
 
-def encode(ranks: np.ndarray) -> list[bytes]:
+def encode(ranks: np.ndarray, n_ids: int) -> list[bytes]:
     """One byte string per column of ``ranks`` (steps, lanes)."""
     steps, lanes = ranks.shape
-    model, low, width = Model(lanes), np.zeros(lanes, dtype=U), np.full(lanes, 2**64 - 1, dtype=U)
+    model, low, width = Model(lanes, n_ids), np.zeros(lanes, dtype=U), np.full(lanes, 2**64 - 1, dtype=U)
     out, written = np.zeros((lanes, 3 * steps + 8), dtype=">u2"), np.zeros(lanes, dtype=np.int64)
     sizes = bit_length(ranks + 1)
     for rank, size in zip(ranks, sizes, strict=True):
         model.predict()
         event = np.where(model.guess[0] == rank, 0, np.where(model.guess[1] == rank, 1, 2))
         first, own = starts(model, event)
-        bits, unit = rank + 1 - (1 << size - 1), 1 << SHIFT - size + 1
+        bits, unit = rank + 1 - (1 << size - 1), 1 << model.shift - size + 1
         lower, upper = (model.classes[size + above, model.lanes].astype(np.int64) for above in (0, 1))
-        inner = model.all_classes << U(SHIFT)
+        inner = model.all_classes << U(model.shift)
         other = event == 2
-        at = first * inner + np.where(other, own * ((lower.astype(U) << U(SHIFT)) + ((upper - lower) * unit * bits).astype(U)), U(0))
+        at = first * inner + np.where(other, own * ((lower.astype(U) << U(model.shift)) + ((upper - lower) * unit * bits).astype(U)), U(0))
         span = own * np.where(other, ((upper - lower) * unit).astype(U), inner)
         width //= model.all_odds * inner
         low += at * width
@@ -118,35 +124,35 @@ def renormal(low: np.ndarray, width: np.ndarray) -> np.ndarray:
     return settled | narrow
 
 
-def decode(blocks: list[bytes], steps: int) -> np.ndarray:
+def decode(blocks: list[bytes], steps: int, n_ids: int) -> np.ndarray:
     """The ranks (steps, lanes) that `encode` wrote."""
     lanes, longest = len(blocks), max(map(len, blocks)) // 2 + 4 * steps
     data = np.zeros((lanes, longest), dtype=np.uint16)
     for row, block in zip(data, blocks, strict=True):
         row[:len(block) // 2] = np.frombuffer(block, dtype=">u2")
-    model, low, width = Model(lanes), np.zeros(lanes, dtype=U), np.full(lanes, 2**64 - 1, dtype=U)
+    model, low, width = Model(lanes, n_ids), np.zeros(lanes, dtype=U), np.full(lanes, 2**64 - 1, dtype=U)
     code, read = np.zeros(lanes, dtype=U), np.full(lanes, 4)
     for word in range(4):
         code = code << U(16) | data[:, word]
     ranks = np.empty((steps, lanes), dtype=np.int64)
     for step in range(steps):
         model.predict()
-        inner = model.all_classes << U(SHIFT)
+        inner = model.all_classes << U(model.shift)
         width //= model.all_odds * inner
         value = (code - low) // width
         odd = (value // inner).astype(np.int64)
         event = (odd >= model.odds[0]).astype(np.int64) + (odd >= model.odds[0] + model.odds[1])
         first, own = starts(model, event)
         rest = (value - first * inner) // own
-        size = np.add.reduce(model.classes <= np.minimum(rest >> U(SHIFT), U(2**15 - 1)).astype(np.int16), axis=0, dtype=np.int8).astype(np.int64) - 1
+        size = np.add.reduce(model.classes <= np.minimum(rest >> U(model.shift), U(2**15 - 1)).astype(np.int16), axis=0, dtype=np.int8).astype(np.int64) - 1
         other = event == 2
         size = np.where(other, size, 1)
         lower, upper = (model.classes[size + above, model.lanes].astype(np.int64) for above in (0, 1))
-        unit = 1 << SHIFT - size + 1
+        unit = 1 << model.shift - size + 1
         share = ((upper - lower) * unit).astype(U)
-        bits = np.where(other, (rest - (lower.astype(U) << U(SHIFT))) // share, U(0)).astype(np.int64)
+        bits = np.where(other, (rest - (lower.astype(U) << U(model.shift))) // share, U(0)).astype(np.int64)
         rank = np.where(other, (1 << size - 1) + bits - 1, np.where(event == 0, model.guess[0], model.guess[1])).astype(np.int64)
-        at = first * inner + np.where(other, own * ((lower.astype(U) << U(SHIFT)) + share * bits.astype(U)), U(0))
+        at = first * inner + np.where(other, own * ((lower.astype(U) << U(model.shift)) + share * bits.astype(U)), U(0))
         low += at * width
         width *= own * np.where(other, share, inner)
         while (ready := renormal(low, width)).any():
@@ -169,7 +175,7 @@ def pack(ids: np.ndarray) -> tuple[bytes, list[bytes]]:
     blocks = -(-len(ids) // BLOCK)
     padded = np.zeros(blocks * BLOCK, dtype=np.int64)
     padded[:len(ids)] = rank[ids]
-    codes = encode(padded.reshape(blocks, BLOCK).T[:min(BLOCK, len(ids))]) if blocks else []
+    codes = encode(padded.reshape(blocks, BLOCK).T[:min(BLOCK, len(ids))], len(by_rank)) if blocks else []
     sums = [zlib.crc32(ids[at:at + BLOCK].astype("<u4").tobytes()) for at in range(0, len(ids), BLOCK)]
     return by_rank.astype("<u4").tobytes(), [s.to_bytes(4, "little") + code for s, code in zip(sums, codes, strict=True)]
 
@@ -178,7 +184,7 @@ def unpack(by_rank: bytes, blocks: list[bytes], n: int) -> np.ndarray:
     """The ``n`` ids that `pack` took; a block that doesn't match its checksum raises ValueError."""
     if not blocks:
         return np.zeros(0, dtype=np.uint32)
-    ranks = decode([block[4:] for block in blocks], min(BLOCK, n)).T.reshape(-1)[:n]
+    ranks = decode([block[4:] for block in blocks], min(BLOCK, n), len(by_rank) // 4).T.reshape(-1)[:n]
     ids = np.frombuffer(by_rank, dtype="<u4")[np.minimum(ranks, len(by_rank) // 4 - 1)]
     for number, block in enumerate(blocks):
         if zlib.crc32(ids[number * BLOCK:(number + 1) * BLOCK].tobytes()) != int.from_bytes(block[:4], "little"):

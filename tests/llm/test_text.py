@@ -172,6 +172,13 @@ def test_range_coder_round_trip(n):
                 rangecoder.unpack(ranking, [bytes([blocks[0][0] ^ 1]) + blocks[0][1:], *blocks[1:]], n)
 
 
+@pytest.mark.parametrize("n", [65_535, 65_536, 131_072, 300_000, rangecoder.MOST_IDS])
+def test_range_coder_with_many_different_ids(n):
+    ids = np.random.default_rng(n).permutation(n).astype(np.uint32)
+    ranking, blocks = rangecoder.pack(ids)
+    assert np.array_equal(rangecoder.unpack(ranking, blocks, n), ids)
+
+
 def test_token_file_round_trip(spark, docs, tokenizer, scratch):
     tokenfile.write_tokens(docs, f"{scratch}/tokens", tokenizer)
     whole, at = Tokenizer.from_file(tokenizer), 0
