@@ -8,7 +8,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import katz, language, linededup, mixing, packing, quality, simhash, tokenfile, urlrules, vptree
+from marketlens.llm import (
+    filteraudit,
+    katz,
+    language,
+    linededup,
+    mixing,
+    packing,
+    phraseindex,
+    productcodes,
+    quality,
+    simhash,
+    tokenfile,
+    urlrules,
+    vptree,
+)
 from marketlens.llm.tables import read
 from marketlens.session import checkpoint_dir
 
@@ -83,3 +97,21 @@ def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents repeated so that sources get shares by the root of their size, in random order."""
     return mixing.mix_sources(read(spark, base_dir, "documents"))
+
+
+def filter_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What five text filters remove per language in each of their 120 orders, and each one's share."""
+    return filteraudit.audit_filters(read(spark, base_dir, "documents"), read(spark, base_dir, "labels"))
+
+
+def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents with passages of ten words or more of any benchmark item."""
+    return phraseindex.contamination(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A 16-byte code of every vector, with its error and a hash of the codebooks."""
+    vectors = read(spark, base_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = productcodes.fit_codebooks(vectors)
+    return productcodes.encode(vectors, codebooks).select(
+        "vec_id", "code", "error", "label_error", F.lit(productcodes.codebook_digest(codebooks)).alias("codebooks_sha256"))
