@@ -23,7 +23,7 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, Str
 from marketlens.llm.tables import ascii_lower, store
 
 #: Words per block of the index, but for the last document's; a block is searched in one task.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 4_000_000
 #: Free places between documents, so that no match spans two of them.
 GAP = 64
 #: Phrases searched in one task at most, and candidate places looked at together.
@@ -78,8 +78,8 @@ class Block:
         return pa.concat_tables(tables)
 
 
-def index_blocks(schema: StructType) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Turns batches of (key, text) into the rows of `Block`."""
+def index_blocks(schema: StructType, most_places: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns batches of (key, text) into the rows of `Block`, with a new block after ``most_places``."""
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +88,7 @@ def index_blocks(schema: StructType) -> Callable[[Iterator[pa.RecordBatch]], Ite
         for batch in batches:
             for key, text in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 block.add(key, text)
-                if block.end >= BLOCK_WORDS:
+                if block.end >= most_places:
                     yield from block.rows(number, arrow).to_batches()
                     number, block = number + 1, Block()
         if block.keys:
@@ -102,7 +102,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     rows = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
     schema = StructType([StructField("block", LongType()), StructField("word", StringType()), StructField("n", LongType()),
                          StructField("places", BinaryType()), StructField("doc", IntegerType()), StructField("key", rows.schema["key"].dataType)])
-    return store(rows.mapInArrow(index_blocks(schema), schema))
+    return store(rows.mapInArrow(index_blocks(schema, BLOCK_WORDS), schema))
 
 
 def phrases_of(items: DataFrame, key: str = "item_id", text: str = "text", length: int = 10) -> DataFrame:
@@ -171,23 +171,24 @@ def find_phrases(index: DataFrame, phrases: DataFrame, slack: int = 2) -> DataFr
     order and side by side. In a near match (``exact`` is false) each word is at most
     ``slack`` places away from where the phrase's rarest word would have it; ``start`` may then
     lie a little before the document. Phrases are sent only to blocks that hold their rarest word.
+    The words asked for are written first: the planner then knows their size, and while they
+    are few it sends them to the index instead of dealing the whole index out by word.
     """
     if not 0 <= 2 * slack < GAP:
         raise ValueError(f"slack must be from 0 to {GAP // 2 - 1}, so that matches stay within a document")
     groups = max(1, -(-phrases.count() // PHRASES))
     parts = phrases.select("id", "phrase", F.explode(F.split("phrase", " ")).alias("word"))
-    asked = parts.select("word").distinct()
-    lists = index.where("word is not null")
-    frequency = lists.join(asked, "word", "left_semi").groupBy("word").agg(F.sum("n").alias("total"))
+    no_word = phrases.sparkSession.createDataFrame([("",)], "word string")
+    asked = store(parts.select("word").distinct().unionByName(no_word))
+    lists = index.where("word is not null").join(asked, "word", "left_semi")
+    frequency = lists.groupBy("word").agg(F.sum("n").alias("total"))
     whole = F.count("*") == F.size(F.split("phrase", " "))
-    rarest = parts.join(frequency, "word").groupBy("id", "phrase").agg(whole.alias("whole"), F.min(F.struct("total", "word")).alias("rarest"))
-    group = F.pmod("id", F.lit(groups))
-    searched = lists.select("block", "word").join(rarest.where("whole").select("id", "phrase", F.col("rarest.word").alias("word")), "word")
-    wanted = asked.unionByName(phrases.sparkSession.createDataFrame([("",)], "word string"))
+    rarest = store(parts.join(frequency, "word").groupBy("id", "phrase").agg(whole.alias("whole"), F.min(F.struct("total", "word")).alias("rarest")).where(
+        "whole").select("id", "phrase", F.pmod("id", F.lit(groups)).alias("part"), "rarest.word"))
+    searched = index.select(F.col("block").alias("at"), "word").join(rarest, "word").select("at", "part", "id", "phrase")
     every = F.explode(F.array(*[F.lit(i).cast("long") for i in range(groups)]))
-    places = lists.join(wanted, "word", "left_semi").select("block", "word", "places", every.alias("group"))
-    return searched.select(F.col("block").alias("at"), group.alias("part"), "id", "phrase").groupBy("at", "part").cogroup(
-        places.groupBy("block", "group")).applyInPandas(search_block(slack), MATCH)
+    places = lists.select("block", "word", "places", every.alias("group"))
+    return searched.groupBy("at", "part").cogroup(places.groupBy("block", "group")).applyInPandas(search_block(slack), MATCH)
 
 
 def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",

@@ -95,13 +95,13 @@ def overlap(docs, items, length, slack):
     return result
 
 
-def test_passages_match_brute_force(spark, monkeypatch):
+def test_passages_match_brute_force(spark):
     rnd = random.Random(6)
     text = lambda n: " ".join(rnd.choice(WORDS) + rnd.choice(["", ",", "--"]) for _ in range(n))
     items = [(i, text(rnd.randint(1, 12))) for i in range(12)] + [(12, None), (13, " .,"), (None, "of été of"), (3, text(4)), (14, "absent words only")]
     docs = [(i, text(rnd.randint(0, 60))) for i in range(30)] + [(7, text(30)), (None, text(30)), (None, None), (40, items[0][1].upper()), (41, text(3000))]
     docs[5:5] = [(50, docs[4][1])] * 4
-    tables = (spark.createDataFrame(docs, "doc_id long, text string").withColumnRenamed("doc_id", "doc_id"), spark.createDataFrame(items, "item_id long, text string"))
+    tables = (spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     order = lambda rows: sorted(rows, key=str)
     for length, slack in ((4, 0), (4, 1)):
         got = phraseindex.contamination(*tables, length=length, slack=slack).collect()
@@ -113,10 +113,10 @@ def test_passages_match_brute_force(spark, monkeypatch):
 
 
 def test_passages_over_many_blocks_and_phrase_groups(spark, monkeypatch):
-    # Phrase groups are made here, blocks in Python workers, where one document can fill a block.
     monkeypatch.setattr(phraseindex, "PHRASES", 3)
+    monkeypatch.setattr(phraseindex, "BLOCK_WORDS", 100_000)
     passage = [f"p{i}" for i in range(20)]
-    filler = " ".join(f"f{i % 977}" for i in range(600_000))
+    filler = " ".join(f"f{i % 977}" for i in range(60_000))
     docs = [(1, f"{filler} {' '.join(passage)} {filler}"), (2, " ".join(passage[:12])), (3, filler), (4, " ".join(passage[5:]))]
     frame = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
     got = phraseindex.contamination(frame, spark.createDataFrame([(9, " ".join(passage))], "item_id long, text string"))
