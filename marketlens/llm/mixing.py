@@ -2,7 +2,7 @@
 
 Each document is repeated k times, where k follows a Poisson distribution whose mean is
 its source's target repetition rate. k comes from inverting the distribution at a uniform
-number hashed from the document's key, so reruns and lost executors give the same mix, and
+number hashed from the document's key and text, so reruns and lost executors give the same mix, and
 no task needs to know what another has drawn.
 """
 
@@ -82,7 +82,8 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float] | None = None,
     rates = source_rates(docs, weights, power, source, text, total).where("rate > 0")
     rates = store(rates.select("mix_source", "rate", cumulative(F.col("rate")).alias("steps")))
     rows = docs.join(rates, docs[source].cast("string").eqNullSafe(rates["mix_source"]))
-    count = poisson_count(docs[key], rates["rate"], rates["steps"], seed)
+    # Null and repeated ids are told apart by their texts.
+    count = poisson_count(F.xxhash64(docs[key], docs[text]), rates["rate"], rates["steps"], seed)
     copies = with_columns(docs, {"copy": F.explode(F.sequence(F.lit(0), count - 1))}, rows.where(count > 0))
-    order = F.xxhash64(F.col(key), F.col("copy"), F.lit(seed + 1))
+    order = F.xxhash64(F.col(key), F.col(text), F.col("copy"), F.lit(seed + 1))
     return copies.repartition(order).sortWithinPartitions(order)

@@ -21,6 +21,8 @@ from marketlens.llm.tables import store
 LEAF = 512
 SHARD = 16_384
 QUERIES = 4_096
+#: Decimals of a cosine that are free of rounding errors.
+DIGITS = 12
 FOUND = "query_id long, ids array<long>, score double"
 
 
@@ -49,13 +51,14 @@ class Tree:
 
         def offer(at: np.ndarray, rows: np.ndarray, found: np.ndarray) -> None:
             found[rows == own[at, None]] = np.inf
-            better = (found < gaps[at, -1:]).any(axis=1)
+            better = (found <= gaps[at, -1:]).any(axis=1)
             at, found = at[better], found[better]
             if found.shape[1] > k:
-                nearest = np.argpartition(found, k - 1, axis=1)[:, :k]
+                # Rows rise, so the first of equal distances is the smallest.
+                nearest = np.argsort(found, axis=1, kind="stable")[:, :k]
                 found, rows = np.take_along_axis(found, nearest, 1), rows[nearest]
             every, names = np.c_[gaps[at], found], np.c_[best[at], np.broadcast_to(rows, found.shape)]
-            order = np.argsort(every, axis=1, kind="stable")[:, :k]
+            order = np.lexsort((names, every), axis=1)[:, :k]
             gaps[at], best[at] = np.take_along_axis(every, order, 1), np.take_along_axis(names, order, 1)
 
         def visit(node: tuple, at: np.ndarray) -> None:
@@ -82,7 +85,8 @@ class Tree:
 
 
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.maximum(2 - 2 * (a @ b.T), 0))
+    """Distances of unit vectors. Cosines that differ by rounding only count as equal."""
+    return np.sqrt(np.maximum(2 - 2 * np.round(a @ b.T, DIGITS), 0))
 
 
 def search_shard(k: int, relax: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
@@ -90,6 +94,8 @@ def search_shard(k: int, relax: float) -> Callable[[pd.DataFrame, pd.DataFrame],
     def search(shard: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if shard.empty or queries.empty:
             return pd.DataFrame({"query_id": [], "ids": [], "score": []})
+        # Rows in the order of their smallest ids: ties go to lower rows.
+        shard = shard.iloc[shard["ids"].str[0].argsort()]
         vectors, wanted = np.stack(shard["vector"]).astype(np.float64), np.stack(queries["vector"]).astype(np.float64)
         lengths, sizes = np.linalg.norm(vectors, axis=1), np.linalg.norm(wanted, axis=1)
         # A vector's copies count as neighbours of a query that is one of them, unless it is the only one.
@@ -113,7 +119,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, key: str = "vec_id", v
                     relax: float = 4.0) -> DataFrame:
     """(query_id, rank, ``key``, score): the ``k`` nearest found of each row that ``is_query`` picks, itself left out.
 
-    Score is the cosine in double precision; ties go to the smaller key. Vectors that are
+    Score is the cosine in double precision; ties, to `DIGITS` digits, go to the smaller key. Vectors that are
     null, zero or not finite take no part, nor do those of another length than the query's.
     Equal vectors are indexed once, with the ``k`` + 1 smallest of their keys, which are all
     that a result can name. Each shard meets each block of queries in a task of its own, so a
@@ -135,5 +141,5 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, key: str = "vec_id", v
     task = ["width", "shard", "block"]
     found = left.groupBy(*task).cogroup(right.groupBy(*task)).applyInPandas(search_shard(k, relax), FOUND)
     named = found.select("query_id", "score", F.explode("ids").alias(key)).where(F.col(key) != F.col("query_id"))
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), F.col(key))
+    order = Window.partitionBy("query_id").orderBy(F.round("score", DIGITS).desc(), F.col(key))
     return named.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", key, "score")
