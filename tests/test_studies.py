@@ -8,7 +8,7 @@ import pytest
 
 from marketlens.operators.news_text import link_headlines
 from marketlens.operators.stories import news_stories
-from marketlens.plans.studies import catalyst_events
+from marketlens.plans.studies import catalyst_events, factor_direction
 from marketlens.sources.adjustments import adjust_prices
 
 UTC = dt.timezone.utc
@@ -50,3 +50,11 @@ def test_names_of_every_length_are_linked_whole(spark, alias):
     news = spark.createDataFrame([(1, f"Why {alias} rose"), (2, f"Why {alias[:-1]}- rose")], "seq long, headline string")
     links = link_headlines(news, spark.createDataFrame([("ZZZ",)], "ticker string"), spark.createDataFrame([(alias, "T1")], "alias string, ticker string"))
     assert [(r.seq, r.ticker, r.method) for r in links.collect()] == [(1, "T1", "alias")]
+
+
+def test_days_without_spread_tell_nothing_of_a_factor(spark):
+    rows = [(t, dt.date(2024, 1, 1) + dt.timedelta(days=d), 10.0 + (d * d) % 7 + (d if t == "B" else 0), 100.0) for t in "ABC" for d in range(90)]
+    panel = spark.createDataFrame([(t, d, c, c, c, c, v) for t, d, c, v in rows], "ticker string, date date, open double, high double, low double, close double, volume double")
+    found = {r["factor"]: r for r in factor_direction(panel).collect()}
+    assert found["vratio"]["dates"] == 0 and found["vratio"]["mean_ic"] is None and found["dist_to_hh"]["dates"] > 0
+    assert [r["dates"] for r in factor_direction(panel.where("false")).collect()] == [0, 0, 0, 0]
