@@ -22,6 +22,7 @@ from marketlens.functions.numeric import utc_date_of_epoch
 from marketlens.jobs import bars as bar_jobs
 from marketlens.jobs import ingest, models, news, plans, reference, scans, studies
 from marketlens.operators.evaluation import trade_summary
+from marketlens.operators.model import save_direction_model
 from marketlens.plans import model_plans as mp
 from marketlens.plans.studies import compare_models
 from marketlens.sources import payloads, sinks
@@ -63,7 +64,7 @@ def write_swing_plan(spark: SparkSession, base_dir: str, plans_root: str, metric
         f"{metrics_root.rstrip('/')}/holdout_{day}"
     )
     if model_dir:
-        model.write().overwrite().save(f"{model_dir.rstrip('/')}/direction_model_{day}")
+        save_direction_model(spark, model, f"{model_dir.rstrip('/')}/direction_model_{day}")
     panel.unpersist()
     return path
 

@@ -1,84 +1,60 @@
-"""Next-day direction model: one boosted-tree classifier for all tickers, on MLlib.
+"""Next-day direction model: one boosted-tree classifier for all tickers.
 
-Training is a distributed MLlib fit (histogram-binned trees over the cached
-training rows); scoring is ``model.transform``, a narrow map over the feature
-rows, so neither step gathers data on the driver.
+Fits of different dates run side by side (see `boosting`); scoring is a narrow map over
+the feature rows in Arrow batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.operators.boosting import MODEL_SCHEMA, Trees, TreeSettings, collect_trees, fit_models, probability
 from marketlens.operators.evaluation import roc_auc, threshold_metrics
 from marketlens.operators.indicators import SWING_FEATURES
 
+ONE_FIT = "all"
 
-@dataclass(frozen=True)
-class TreeSettings:
-    """Boosted-tree settings: trees, depth, learning rate, row and feature sampling, seed."""
-
-    n_trees: int = 400
-    max_depth: int = 5
-    step_size: float = 0.05
-    subsample: float = 0.8
-    feature_subset: str = "0.8"
-    seed: int = 42
-    max_bins: int = 64
-
-
-def direction_pipeline(features: Sequence[str] = SWING_FEATURES, settings: TreeSettings = TreeSettings(),
-                       label: str = "y") -> Pipeline:
-    assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="skip")
-    gbt = GBTClassifier(
-        featuresCol="_features", labelCol=label, predictionCol="_prediction",
-        maxIter=settings.n_trees, maxDepth=settings.max_depth, stepSize=settings.step_size,
-        subsamplingRate=settings.subsample, featureSubsetStrategy=settings.feature_subset,
-        seed=settings.seed, maxBins=settings.max_bins,
-    )
-    gbt.setProbabilityCol("_probability").setRawPredictionCol("_raw")
-    return Pipeline(stages=[assembler, gbt])
 
+@dataclass(frozen=True)
+class DirectionModel:
+    """Fitted trees by the name of their fit, and the features they read."""
 
-ROWS_PER_PARTITION = 20_000
+    features: tuple[str, ...]
+    fits: Mapping[str, Trees]
 
 
-def fit_direction_model(train: DataFrame, features: Sequence[str] = SWING_FEATURES,
-                        settings: TreeSettings = TreeSettings()) -> PipelineModel:
-    """Fit on labelled rows; the label column ``y`` is cast to double for MLlib.
+def fit_direction_model(train: DataFrame, features: Sequence[str] = SWING_FEATURES, settings: TreeSettings = TreeSettings(),
+                        fit: Column | None = None) -> DirectionModel:
+    """A model per value of ``fit`` (one for all rows by default) from the rows that have a label ``y``.
 
-    Boosting makes one distributed pass per tree level, so the training rows
-    (only the feature and label columns) are persisted for the fit and
-    released when it ends. MLlib draws each tree's rows per partition, so rows
-    are dealt out and ordered by their values, over a number of partitions that
-    follows from how many there are: any cluster fits the same model.
+    ``train`` is read twice: pass a stored table.
     """
-    rows = (
-        train.where(F.col("y").isNotNull())
-        .select(*[F.col(c) for c in features], F.col("y").cast("double").alias("y"))
-    )
-    parts = -(-rows.count() // ROWS_PER_PARTITION) or 1
-    rows = rows.repartition(parts, *features).sortWithinPartitions(*features, "y").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return direction_pipeline(features, settings).fit(rows)
-    finally:
-        rows.unpersist()
-
-
-def predict_up_probability(model: PipelineModel, rows: DataFrame, out: str = "prob") -> DataFrame:
-    """Rows with the model's probability of a rise, in [0, 1]."""
-    scored = model.transform(rows)
-    return scored.withColumn(out, vector_to_array(F.col("_probability")).getItem(1)).drop(
-        "_features", "_prediction", "_probability", "_raw"
-    )
+    return DirectionModel(tuple(features), collect_trees(fit_models(train.withColumn("fit", F.lit(ONE_FIT) if fit is None else fit), features, settings)))
+
+
+def predict_up_probability(model: DirectionModel, rows: DataFrame, out: str = "prob", fit: Column | None = None) -> DataFrame:
+    """Rows that have all features, with the probability of a rise by the model that ``fit`` names."""
+    complete = rows.dropna(subset=list(model.features))
+    return complete.withColumn(out, probability(model.fits, F.lit(ONE_FIT) if fit is None else fit, model.features))
+
+
+def save_direction_model(spark: SparkSession, model: DirectionModel, path: str) -> None:
+    """Add the model to the Parquet table at ``path``; models saved before stay."""
+    rows = [(name, t.base, t.features.ravel().tolist(), t.thresholds.ravel().tolist(), t.values.ravel().tolist()) for name, t in model.fits.items()]
+    table = spark.createDataFrame(rows, MODEL_SCHEMA).withColumns({
+        "columns": F.array(*map(F.lit, model.features)), "saved_at": F.current_timestamp()})
+    table.write.mode("append").parquet(path)
+
+
+def load_direction_model(spark: SparkSession, path: str) -> DirectionModel:
+    """The model saved last at ``path``."""
+    table = spark.read.parquet(path)
+    latest = table.where(F.col("saved_at") == table.select(F.max("saved_at")).scalar())
+    return DirectionModel(tuple(latest.first()["columns"]), collect_trees(latest))
 
 
 def holdout_metrics(train: DataFrame, scored_test: DataFrame) -> DataFrame:

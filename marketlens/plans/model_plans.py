@@ -1,18 +1,12 @@
 """Model-driven plans and backtests: swing plan, tomorrow's picks, ATR plan, factor plan.
 
-The feature panel is computed once per job on one exchange by ticker; the
-model is fitted on MLlib; scoring, ranking, sizing and exits are window,
-join and column operations. The walk-forward backtest submits its refits
-(each a distributed fit) from a few driver threads, scores only the rows of
-each date, and unions the picks for one ranking, join and aggregate pass.
+Feature rows are computed once per job, on one exchange by ticker, and stored in the order
+of their dates; the fit and the scoring then read what they need of them. Ranking, sizing
+and exits are window, join and column operations.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
-
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +17,7 @@ from marketlens.operators import scoring
 from marketlens.operators.evaluation import bracket_exit
 from marketlens.operators.joins import attach_sentiment, next_bar
 from marketlens.operators.screens import eligible_tickers, keep_eligible, panel_max_date
-from marketlens.session import cut_lineage
+from marketlens.session import cut_lineage, store_rows
 from marketlens.sources.caps import FACTOR_TIERS, band
 
 
@@ -38,33 +32,32 @@ def train_by_label_date(rows: DataFrame, cutoff: Column) -> DataFrame:
 
 
 def fit_swing_model(panel: DataFrame, cutoff_days: int = 35,
-                    settings: mdl.TreeSettings = mdl.TreeSettings(), rows: DataFrame | None = None) -> PipelineModel:
+                    settings: mdl.TreeSettings = mdl.TreeSettings(), rows: DataFrame | None = None) -> mdl.DirectionModel:
     """The direction model on eligible tickers' rows whose label date is at most max date - ``cutoff_days``.
 
     ``rows`` passes already computed swing rows of the panel.
     """
-    rows = swing_rows(panel) if rows is None else rows
+    rows = store_rows(swing_rows(panel), "date") if rows is None else rows
     cutoff = F.date_sub(panel_max_date(panel), cutoff_days)
     return mdl.fit_direction_model(train_by_label_date(rows, cutoff), settings=settings)
 
 
-def swing_holdout_metrics(panel: DataFrame, model: PipelineModel, cutoff_days: int = 35) -> DataFrame:
+def swing_holdout_metrics(panel: DataFrame, model: mdl.DirectionModel, cutoff_days: int = 35) -> DataFrame:
     """Holdout metrics of a swing model: trained rows up to the cutoff, scored rows after it."""
-    rows = swing_rows(panel)
+    rows = store_rows(swing_rows(panel), "date")
     cutoff = F.date_sub(panel_max_date(panel), cutoff_days)
-    test = mdl.predict_up_probability(model, rows.where(F.col("date") > cutoff), "prob")
+    test = store_rows(mdl.predict_up_probability(model, rows.where(F.col("date") > cutoff), "prob").select("y", "prob"))
     return mdl.holdout_metrics(train_by_label_date(rows, cutoff), test)
 
 
 def swing_plan(panel: DataFrame, sentiment_store: DataFrame, top: int = 12, weight: float = 0.35,
                budget: float = 250.0, cutoff_days: int = 35,
-               settings: mdl.TreeSettings = mdl.TreeSettings(), model: PipelineModel | None = None) -> DataFrame:
+               settings: mdl.TreeSettings = mdl.TreeSettings(), model: mdl.DirectionModel | None = None) -> DataFrame:
     """Blend model probability with stored sentiment, take the top names, set levels and sizes.
 
     ``model`` reuses an already fitted direction model; by default one is fitted here.
     """
-    # Feature rows are read by the fit and by scoring: materialised once in the checkpoint folder.
-    rows = cut_lineage(swing_rows(panel))
+    rows = store_rows(swing_rows(panel), "date")
     last = panel_max_date(panel)
     if model is None:
         model = fit_swing_model(panel, cutoff_days, settings, rows=rows)
@@ -81,9 +74,9 @@ def swing_plan(panel: DataFrame, sentiment_store: DataFrame, top: int = 12, weig
 
 
 def tomorrow_picks(panel: DataFrame, top: int = 12, budget: float = 300.0, cutoff_days: int = 35,
-                   settings: mdl.TreeSettings = mdl.TreeSettings(), model: PipelineModel | None = None) -> DataFrame:
+                   settings: mdl.TreeSettings = mdl.TreeSettings(), model: mdl.DirectionModel | None = None) -> DataFrame:
     """Top names by probability on the last session, sized with an equal per-trade budget."""
-    rows = cut_lineage(swing_rows(panel))
+    rows = store_rows(swing_rows(panel), "date")
     last = panel_max_date(panel)
     if model is None:
         model = fit_swing_model(panel, cutoff_days, settings, rows=rows)
@@ -96,7 +89,7 @@ def atr_plan(panel: DataFrame, pooled_news: DataFrame, min_bars: int = 100, cuto
              settings: mdl.TreeSettings = mdl.TreeSettings()) -> DataFrame:
     """Model-plus-news plan for every eligible ticker with ATR stops, targets and sizes."""
     counts = panel.groupBy("ticker").agg(F.count(F.lit(1)).alias("_bars")).where(F.col("_bars") > min_bars)
-    feats = keep_eligible(ind.atr_features(panel), counts)
+    feats = store_rows(keep_eligible(ind.atr_features(panel), counts), "date")
     last = panel_max_date(panel)
     model = mdl.fit_direction_model(
         feats.where(F.col("date") <= F.date_sub(last, cutoff_days)), features=ind.ATR_FEATURES, settings=settings
@@ -195,11 +188,13 @@ def fixed_model_backtest(panel: DataFrame, days: int = 30, top: int = 12, cutoff
                          settings: mdl.TreeSettings = mdl.TreeSettings()) -> DataFrame:
     """One model, no refit, scored on the sessions after its cutoff; next-session returns.
 
-    Every ticker with a bar on a session is scored: a screen taken on later bars would look ahead.
+    It is trained on tickers that pass the screen as of the cutoff. Every ticker with a bar on
+    a session is scored: a screen taken on later bars would look ahead.
     """
-    rows = ind.swing_features(panel, keep=("label_date",))
+    rows = store_rows(ind.swing_features(panel, keep=("label_date",)), "date")
     cutoff = F.date_sub(panel_max_date(panel), cutoff_days)
-    model = mdl.fit_direction_model(train_by_label_date(rows, cutoff), settings=settings)
+    screened = keep_eligible(train_by_label_date(rows, cutoff), eligible_tickers(panel, as_of_date=cutoff))
+    model = mdl.fit_direction_model(store_rows(screened), settings=settings)
     days_df = _last_dates(panel, days, after=cutoff)
     scored = mdl.predict_up_probability(model, rows.join(days_df, "date", "left_semi"), "prob")
     w = Window.partitionBy("date").orderBy(F.col("prob").desc(), F.col("ticker").asc())
@@ -211,38 +206,21 @@ def fixed_model_backtest(panel: DataFrame, days: int = 30, top: int = 12, cutoff
 
 
 def walk_forward_backtest(panel: DataFrame, days: int = 30, top: int = 10, budget: float = 300.0,
-                          settings: mdl.TreeSettings = mdl.TreeSettings(n_trees=40),
-                          refit_every: int = 1, parallelism: int = 4) -> DataFrame:
+                          settings: mdl.TreeSettings = mdl.TreeSettings(), refit_every: int = 1) -> DataFrame:
     """Refit on history up to each of the last ``days`` sessions, pick the top names, bracket exits.
 
-    Only rows whose label date is on or before the scoring date train the
-    model, and every ticker with a bar on that date is scored, so nothing from
-    after the pick leaks in. The refits are
-    independent, so up to ``parallelism`` of them are submitted at once from
-    driver threads (as MLlib's model tuning does) and share the cluster. The
-    list of refit dates (at most ``days`` values) is the only thing brought to
-    the driver.
+    A row trains every refit from its label date on, and no other, so nothing from after a
+    pick leaks in; every ticker with a bar on a session is scored. All refits are fitted side
+    by side in one job. Only their dates (at most ``days``) and models reach the driver.
     """
-    rows = cut_lineage(ind.swing_features(panel, keep=("label_date",)))
+    rows = store_rows(ind.swing_features(panel, keep=("label_date",)), "date")
     dates = [r["date"] for r in _last_dates(panel, days).orderBy("date").collect()]
-    step = max(1, refit_every)
-    refit_dates = [day for i, day in enumerate(dates) if i % step == 0]
-
-    def fit(day):
-        return day, mdl.fit_direction_model(train_by_label_date(rows, F.lit(day)), settings=settings)
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        fitted = dict(pool.map(fit, refit_dates))
-    scored_days = []
-    model = None
-    for day in dates:
-        model = fitted.get(day, model)
-        todays = rows.where(F.col("date") == F.lit(day))
-        scored_days.append(mdl.predict_up_probability(model, todays, "prob").select("date", "ticker", "prob", "close"))
-    if not scored_days:
-        empty = rows.select("date", "ticker", F.lit(0.0).alias("prob"), "close").limit(0)
-        scored_days = [empty]
-    scored = reduce(DataFrame.unionByName, scored_days)
+    refits = F.array(*map(F.lit, dates[::max(1, refit_every)])).cast("array<date>")
+    model = mdl.fit_direction_model(
+        rows.where(F.col("y").isNotNull()).withColumn("refit", F.explode(F.filter(refits, lambda day: day >= F.col("label_date")))),
+        settings=settings, fit=F.col("refit"))
+    own = F.array_max(F.filter(refits, lambda day: day <= F.col("date")))
+    scored = mdl.predict_up_probability(model, rows.where(F.col("date").isin(dates)), "prob", fit=own).select("date", "ticker", "prob", "close")
     w = Window.partitionBy("date").orderBy(F.col("prob").desc(), F.col("ticker").asc())
     picks = scored.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= top).drop("_r")
     exits = bracket_exit(next_bar(panel, picks), budget=budget)

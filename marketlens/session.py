@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,3 +59,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame reliably in the checkpoint folder (survives executor loss)."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store_rows(df: DataFrame, *order: str) -> DataFrame:
+    """Write ``df`` as Parquet in the checkpoint folder, dealt out and sorted by ``order``, and read it back.
+
+    Later steps read only the columns they use and, by the files' statistics, only the parts
+    that hold the wanted values of ``order``. The folder goes when the session ends.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/rows-{uuid.uuid4().hex}"
+    (df.repartitionByRange(*order).sortWithinPartitions(*order) if order else df).write.parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
