@@ -5,12 +5,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.functions.timeutil import AsOf, as_of_date_column
 from marketlens.operators import indicators as ind
 from marketlens.operators import screens
-from marketlens.sources import adjustments, bars
+from marketlens.session import checkpoint_dir
+from marketlens.sources import adjustments, bars, feature_store
 from marketlens.sources.tables import read_table
 
 
@@ -138,3 +141,12 @@ def quarantined_bars(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw bar rows that fail validation, with the reason."""
     return bars.quarantined_bars(read_table(spark, base_dir, "price_bars"))
 
+
+def feature_store_update(spark: SparkSession, base_dir: str, root: str | None = None, history_days: int = 7) -> DataFrame:
+    """The store of swing feature rows after every landed batch, with the time from which each row was known.
+
+    ``root`` names a store to go on with; without it a new one is built in the checkpoint folder.
+    """
+    root = (root or f"{checkpoint_dir(spark)}/features-{uuid.uuid4().hex}").rstrip("/")
+    feature_store.update(spark, read_table(spark, base_dir, "price_bars"), root, history_days)
+    return feature_store.read_features(spark, root)
