@@ -119,7 +119,24 @@ def upsert_ledger(spark: SparkSession, base_dir: str, ledger_store: str, label:
     return sinks.write_version(merged, ledger_store, label)
 
 
-def write_walk_forward(spark: SparkSession, base_dir: str, out_root: str, n_trees: int = 20) -> tuple[str, str]:
+def write_fixed_model_backtest(spark: SparkSession, base_dir: str, store: str, label: str, n_trees: int = models.PLAN_TREES) -> tuple[str, str]:
+    """One run of the fixed-model backtest as new versions: its picks, and trades, win rate, mean return and null count."""
+    picks = sinks.write_version(models.fixed_model_backtest(spark, base_dir, n_trees=n_trees), f"{store.rstrip('/')}/picks", label)
+    summary = models.fixed_model_summary(spark.read.parquet(picks)).drop("total_pnl")
+    return picks, sinks.write_version(summary, f"{store.rstrip('/')}/summary", label)
+
+
+def write_gap_scan_history(spark: SparkSession, base_dir: str, table: str, **limits) -> None:
+    """The gap candidates of every session, by date."""
+    sinks.write_partitioned(scans.gap_scan_history(spark, base_dir, **limits), table, ["date"])
+
+
+def write_feed_news(spark: SparkSession, base_dir: str, table: str) -> int:
+    """News rows linked from raw feed items; stories that are stored already are not added again."""
+    return sinks.append_new_rows(news.feed_name_links(spark, base_dir), table, ["ticker", "headline", "source", "ts", "url"])
+
+
+def write_walk_forward(spark: SparkSession, base_dir: str, out_root: str, n_trees: int = models.PLAN_TREES) -> tuple[str, str]:
     """The walk-forward picks and their summary (trades, win rate, mean return, total P&L, nulls)."""
     picks = models.walk_forward_backtest(spark, base_dir, n_trees=n_trees)
     root = out_root.rstrip("/")

@@ -19,6 +19,8 @@ RAW_TABLES = (
     "exchange_bars",
     "corporate_actions",
     "model_scores",
+    "feed_items",
+    "adjusted_closes",
 )
 
 

@@ -166,3 +166,15 @@ def test_adjusted_panel_and_stories_are_written_whole(spark, small_dir, scratch)
     outputs.write_news_stories(spark, small_dir, f"{scratch}/stories", "a")
     copies = sinks.read_latest_version(spark, f"{scratch}/stories").agg(F.sum("copies")).first()[0]
     assert copies == spark.read.parquet(f"{small_dir}/news_items.parquet").where("trim(headline) != ''").count()
+
+
+def test_fixed_model_runs_are_summarised(spark, small_dir, scratch):
+    picks, summary = outputs.write_fixed_model_backtest(spark, small_dir, scratch, "run-1", n_trees=3)
+    rows = spark.read.parquet(picks)
+    found = spark.read.parquet(summary).first()
+    assert found["trades"] == rows.where("ret1d IS NOT NULL").count() > 0 and 0 <= found["win_rate"] <= 1
+
+
+def test_feed_news_is_added_once(spark, tiny_dir, scratch):
+    assert outputs.write_feed_news(spark, tiny_dir, f"{scratch}/news") > 0
+    assert outputs.write_feed_news(spark, tiny_dir, f"{scratch}/news") == 0
