@@ -150,3 +150,14 @@ def feature_store_update(spark: SparkSession, base_dir: str, root: str | None =
     root = (root or f"{checkpoint_dir(spark)}/features-{uuid.uuid4().hex}").rstrip("/")
     feature_store.update(spark, read_table(spark, base_dir, "price_bars"), root, history_days)
     return feature_store.read_features(spark, root)
+
+
+def backfill_worklist(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Date ranges to fetch again: sessions that are missing inside a ticker's history."""
+    return screens.missing_sessions(load_panel(spark, base_dir))
+
+
+def adjustment_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Splits and dividends that the vendor's adjusted closes contain but the list of actions lacks, and the reverse."""
+    return adjustments.audit_adjustments(read_table(spark, base_dir, "adjusted_closes"),
+                                         adjustments.latest_actions(read_table(spark, base_dir, "corporate_actions")))

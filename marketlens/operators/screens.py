@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.operators.indicators import by_ticker, last_bar, trailing, with_bar_number
@@ -108,3 +108,19 @@ def approx_panel_profile(panel: DataFrame, rsd: float = 0.02) -> DataFrame:
         F.approx_count_distinct("ticker", rsd).alias("tickers"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def missing_sessions(panel: DataFrame) -> DataFrame:
+    """Each run of sessions that a ticker misses between two of its bars, and how far its close moved over it.
+
+    Sessions are numbered once in the small list of dates, so a run is a jump in these numbers.
+    """
+    near = Window.orderBy("date")
+    sessions = panel.select("date").distinct().select(
+        "date", F.row_number().over(near).alias("number"), F.lag("date").over(near).alias("before"), F.lead("date").over(near).alias("after"))
+    w = Window.partitionBy("ticker").orderBy("date")
+    rows = panel.select("ticker", "date", "close").join(sessions, "date")
+    last = rows.select("ticker", "before", "close", "number", *[F.lag(c).over(w).alias(f"last_{c}") for c in ("after", "close", "number")])
+    return last.where("number > last_number + 1").select(
+        "ticker", F.col("last_after").alias("from_date"), F.col("before").alias("to_date"),
+        (F.col("number") - F.col("last_number") - 1).cast("bigint").alias("sessions"), (F.col("close") / F.col("last_close") - 1).alias("move"))
