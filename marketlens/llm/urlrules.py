@@ -1,14 +1,15 @@
 """URL filters: host rules first, then pattern rules found through their rarest token.
 
 Pattern rules use the syntax of public filter lists: ``*`` stands for any characters,
-``^`` for a separator or the end, ``|`` at either end anchors the pattern. Each rule is
+``^`` for a separator or the end, ``|`` at either end anchors the pattern, and ``||`` ties its
+beginning to that of a word in the host, after a dot or hyphen. Each rule is
 filed under the rarest of the whole words that any matching URL must hold. A URL's words
 then fetch the few rules that can match it, and only those run as regular expressions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm.tables import ascii_lower, with_columns
@@ -18,18 +19,28 @@ RULE_SCHEMA = "rule string, verdict string"
 #: Domain rules: the longest that fits a URL's host and path decides.
 HOST_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
-#: Pages that carry no text of their own: advertising, accounts, shops, adult and
-#: gambling sites, search results, and listings reached through a referral.
-PATTERN_RULES = [
-    ("^ads^", "block"), ("^adserver^", "block"), ("^doubleclick^", "block"), ("^banner^*^click^", "block"),
-    ("^login^", "block"), ("^signin^", "block"), ("^logout^", "block"), ("^register^", "block"),
-    ("^cart^", "block"), ("^checkout^", "block"), ("^wp-admin^", "block"), ("^cgi-bin^", "block"),
-    ("^porn^", "block"), ("^xxx^", "block"), ("^casino^", "block"), ("^viagra^", "block"),
-    ("^search^q=", "block"), ("^page=*^ref=", "block"), ("^sessionid=", "block"), ("^print=1^", "block"),
-    ("|ftp:", "block"),
-]
+#: Words in the names of hosts that sell, spam, gamble or show adult content.
+BLOCKED_HOSTS = """
+    ads adserver adult affiliate banner bet bets betting bingo bonus casino clicks dating escort gamble gambling jackpot
+    loans lottery nude payday pharmacy pills poker porn pornstar replica sex slots spam sportsbook track tracker tracking
+    viagra webcams xxx
+""".split()
+#: Pages that carry no text of their own: advertising, accounts, shops and search results.
+PATTERN_RULES = [(pattern, "block") for pattern in (
+    "^ads^", "^adserver^", "^doubleclick^", "^banner^*^click^", "^login^", "^signin^", "^logout^", "^register^", "^cart^", "^checkout^",
+    "^wp-admin^", "^cgi-bin^", "^search^q=", "^sessionid=", "^print=1^", "|ftp:",
+    *[f"||{word}{end}" for word in BLOCKED_HOSTS for end in ".-"])]
 
 SEPARATOR = r"(?:[^a-z0-9_.%-]|$)"
+HOST_WORD = r"^[^:/?#]*://(?:[^/?#]*[.-])?"
+
+
+def read_filter_list(spark: SparkSession, path: str) -> DataFrame:
+    """The pattern rules of a filter-list file: one a line, ``@@`` before those that allow, ``!`` before comments."""
+    line = F.trim("value")
+    allows = line.startswith("@@")
+    return spark.read.text(path).where((line != "") & ~line.startswith("!") & ~line.startswith("[")).select(
+        F.when(allows, F.substr(line, F.lit(3))).otherwise(line).alias("rule"), F.when(allows, "allow").otherwise("block").alias("verdict"))
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -42,10 +53,10 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 def pattern_regex(rule: Column) -> Column:
     """The regular expression of a pattern rule, for lower-cased URLs."""
     text = F.lower(rule)
-    body = F.regexp_replace(F.regexp_replace(text, r"^\|", ""), r"\|$", "")
+    body = F.regexp_replace(F.regexp_replace(text, r"^\|+", ""), r"\|$", "")
     body = F.regexp_replace(body, r"([\\.+?$(){}\[\]|])", r"\\$1")
     body = F.replace(F.replace(body, F.lit("^"), F.lit(SEPARATOR)), F.lit("*"), F.lit(".*?"))
-    return F.concat(F.lit("(?s)"), F.when(text.startswith("|"), "^").otherwise(""), body,
+    return F.concat(F.lit("(?s)"), F.when(text.startswith("||"), HOST_WORD).when(text.startswith("|"), "^").otherwise(""), body,
                     F.when(F.length(text).__gt__(1) & text.endswith("|"), "$").otherwise(""))
 
 
