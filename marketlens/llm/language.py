@@ -91,10 +91,11 @@ def viterbi(scores: np.ndarray) -> np.ndarray:
     """The labels of the rows with the largest sum of scores less `SWITCH` per change."""
     totals = scores.sum(axis=0)
     best = int(totals.argmax())
-    # One label throughout is best when no stretch gains half a switch's penalty by another
-    # label: with m stretches of other labels side by side there are m - 1 switches at least.
     gains = np.vstack([np.zeros(scores.shape[1]), np.cumsum(scores - scores[:, [best]], axis=0)])
-    if (gains - np.minimum.accumulate(gains, axis=0)).max() <= SWITCH / 2:
+    first, last = gains.max(), (gains[-1] - gains.min(axis=0)).max()
+    # Labels with s switches gain at most ``first`` and ``last`` at the ends and s - 1 times what
+    # any stretch gains. When that never makes up for the switches, one label throughout is best.
+    if (gains - np.minimum.accumulate(gains, axis=0)).max() <= SWITCH and first + last <= SWITCH:
         return np.full(len(scores), best)
     value, came = scores[0], np.empty(scores.shape, dtype=np.int64)
     stay = np.arange(scores.shape[1])
