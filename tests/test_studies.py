@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from marketlens.operators.news_text import link_headlines
+from marketlens.operators.scoring import factor_score
 from marketlens.operators.stories import news_stories
 from marketlens.plans.studies import catalyst_events, factor_direction
 from marketlens.sources.adjustments import adjust_prices
@@ -58,3 +59,10 @@ def test_days_without_spread_tell_nothing_of_a_factor(spark):
     found = {r["factor"]: r for r in factor_direction(panel).collect()}
     assert found["vratio"]["dates"] == 0 and found["vratio"]["mean_ic"] is None and found["dist_to_hh"]["dates"] > 0
     assert [r["dates"] for r in factor_direction(panel.where("false")).collect()] == [0, 0, 0, 0]
+
+
+def test_factors_count_in_the_given_direction(spark):
+    rows = spark.createDataFrame([("A", -0.5, 1, 1.0, 0.0), ("B", 0.0, 0, 3.0, 0.2), ("C", -0.1, 1, 2.0, 0.1)], "ticker string, dist_to_hh double, trend_up int, vratio double, ret5 double")
+    one = {r["ticker"]: r["score"] for r in factor_score(rows, low_is_good=()).collect()}
+    other = {r["ticker"]: r["score"] for r in factor_score(rows, low_is_good=("dist_to_hh", "trend_up", "vratio", "ret5")).collect()}
+    assert all(one[t] + other[t] == pytest.approx(1.0) for t in "ABC")
