@@ -24,6 +24,7 @@ from marketlens.jobs import ingest, models, news, plans, reference, scans, studi
 from marketlens.operators.evaluation import trade_summary
 from marketlens.operators.model import save_direction_model
 from marketlens.plans import model_plans as mp
+from marketlens.plans.factor_backtest import picks_of, scored_sessions, summarise_picks
 from marketlens.plans.studies import compare_models
 from marketlens.sources import payloads, sinks
 from marketlens.sources.tables import read_table
@@ -169,3 +170,14 @@ def write_model_comparison(spark: SparkSession, base_dir: str, picks_table: str,
     """Every stored model's picks with their returns, by date, and the summary read from them."""
     sinks.write_partitioned(studies.stored_model_picks(spark, base_dir), picks_table, ["date"])
     return sinks.write_version(compare_models(spark.read.parquet(picks_table)), summary_store, label)
+
+
+def write_factor_backtest(spark: SparkSession, base_dir: str, picks_table: str, summary_store: str, label: str) -> str:
+    """The factor score's past picks by date, with fixed and learned directions, and a summary of each."""
+    sinks.write_partitioned(picks_of(scored_sessions(bar_jobs.load_panel(spark, base_dir))), picks_table, ["date"])
+    return sinks.write_version(summarise_picks(spark.read.parquet(picks_table)), summary_store, label)
+
+
+def write_account_trades(spark: SparkSession, base_dir: str, store: str, label: str, model: str = "swing-a") -> str:
+    """The log of a simulated account's trades, with entry, exit and profit."""
+    return sinks.write_version(studies.account_trades(spark, base_dir, model), store, label)

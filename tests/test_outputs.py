@@ -178,3 +178,13 @@ def test_fixed_model_runs_are_summarised(spark, small_dir, scratch):
 def test_feed_news_is_added_once(spark, tiny_dir, scratch):
     assert outputs.write_feed_news(spark, tiny_dir, f"{scratch}/news") > 0
     assert outputs.write_feed_news(spark, tiny_dir, f"{scratch}/news") == 0
+
+
+def test_backtests_write_picks_summary_and_trades(spark, tiny_dir, scratch):
+    summary = outputs.write_factor_backtest(spark, tiny_dir, f"{scratch}/picks", f"{scratch}/summary", "a")
+    picks = spark.read.parquet(f"{scratch}/picks")
+    assert picks.groupBy("mode", "date").count().where("count > 10").count() == 0
+    assert {r["mode"]: r["trades"] for r in spark.read.parquet(summary).collect()} == {
+        r["mode"]: r["count"] for r in picks.where("fwd IS NOT NULL").groupBy("mode").count().collect()}
+    trades = spark.read.parquet(outputs.write_account_trades(spark, tiny_dir, f"{scratch}/trades", "a"))
+    assert trades.count() > 0 and trades.where("exit_date <= entry_date OR (exit IS NULL) <> (profit IS NULL)").count() == 0
