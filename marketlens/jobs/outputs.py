@@ -181,3 +181,8 @@ def write_factor_backtest(spark: SparkSession, base_dir: str, picks_table: str,
 def write_account_trades(spark: SparkSession, base_dir: str, store: str, label: str, model: str = "swing-a") -> str:
     """The log of a simulated account's trades, with entry, exit and profit."""
     return sinks.write_version(studies.account_trades(spark, base_dir, model), store, label)
+
+
+def write_scored_sentiment(spark: SparkSession, base_dir: str, store: str, label: str, replies: str, scorer=None, model_name: str = "keyword") -> str:
+    """The sentiment store after scoring new days, as a new version. A run that was stopped goes on from its kept ``replies``."""
+    return sinks.write_version(reference.sentiment_store_update(spark, base_dir, scorer, model_name=model_name, replies=replies), store, label)

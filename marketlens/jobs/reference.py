@@ -207,15 +207,19 @@ def daily_close_from_ticks(ticks: DataFrame) -> DataFrame:
     )
 
 
-def sentiment_store_update(spark: SparkSession, base_dir: str, scorer=None, as_of: AsOf = None) -> DataFrame:
-    """The daily sentiment store after scoring days that have headlines but no stored score."""
+def sentiment_store_update(spark: SparkSession, base_dir: str, scorer=None, as_of: AsOf = None,
+                           model_name: str = "keyword", replies: str | None = None) -> DataFrame:
+    """The daily sentiment store after scoring days that have headlines but no stored score.
+
+    ``replies`` names a folder that keeps the scorer's replies, for one that is costly to ask.
+    """
     from marketlens.operators import sentiment as sent
     from marketlens.sources.news import with_strict_ticker
 
     news = with_strict_ticker(read_table(spark, base_dir, "news_items"))
     store = latest_sentiment(read_table(spark, base_dir, "daily_sentiment"))
     scored_at = as_of_column(as_of, day_after_last(news.where(F.col("ts").isNotNull()), "ts"))
-    return sent.update_store(store, news, scored_at, scorer or sent.keyword_scorer)
+    return sent.update_store(store, news, scored_at, scorer or sent.keyword_scorer, model_name, replies=replies)
 
 
 def conform_columns(spark: SparkSession, base_dir: str) -> DataFrame:
