@@ -22,6 +22,7 @@ from marketlens.functions.numeric import utc_date_of_epoch
 from marketlens.jobs import bars as bar_jobs
 from marketlens.jobs import ingest, models, news, plans, reference, scans, studies
 from marketlens.operators.evaluation import trade_summary
+from marketlens.operators.joins import latest_sentiment
 from marketlens.operators.model import save_direction_model
 from marketlens.plans import model_plans as mp
 from marketlens.plans.factor_backtest import picks_of, scored_sessions, summarise_picks
@@ -172,6 +173,12 @@ def write_model_comparison(spark: SparkSession, base_dir: str, picks_table: str,
     return sinks.write_version(compare_models(spark.read.parquet(picks_table)), summary_store, label)
 
 
+def upsert_sentiment_table(spark: SparkSession, scores: DataFrame, table: str, staging: str, buckets: int = 256) -> list[int]:
+    """Merge newly landed ``daily_sentiment`` rows into a large table of them; the newest score of a day wins."""
+    order = [F.desc_nulls_last(c) for c in ("scored_at", "sentiment", "model")]
+    return sinks.upsert_buckets(latest_sentiment(scores), table, ["date", "ticker"], order, staging, buckets)
+
+
 def write_factor_backtest(spark: SparkSession, base_dir: str, picks_table: str, summary_store: str, label: str) -> str:
     """The factor score's past picks by date, with fixed and learned directions, and a summary of each."""
     sinks.write_partitioned(picks_of(scored_sessions(bar_jobs.load_panel(spark, base_dir))), picks_table, ["date"])

@@ -60,9 +60,20 @@ def list_versions(spark: SparkSession, store: str) -> list[str]:
 
 
 def write_version(df: DataFrame, store: str, label: str) -> str:
-    """Write ``df`` as a new version folder; earlier versions stay readable."""
+    """Write ``df`` as a new version folder; earlier versions stay readable, and none is ever replaced.
+
+    The rows are written aside and the finished folder takes its name, so a run that was
+    stopped leaves no half-written version and can be repeated under the same label.
+    """
+    spark = df.sparkSession
     target = f"{store.rstrip('/')}/version={label}"
-    df.write.mode("overwrite").parquet(target)
+    if path_exists(spark, target):
+        raise FileExistsError(f"{target} exists; versions are not replaced")
+    staged = f"{store.rstrip('/')}/_unfinished-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(staged)
+    fs, folder = _fs(spark, staged)
+    if not fs.rename(folder, _fs(spark, target)[1]):
+        raise OSError(f"could not name {staged} {target}")
     return target
 
 
@@ -137,3 +148,27 @@ def upsert_partitions(batch: DataFrame, table: str, keys: Sequence[str], partiti
     staged = new_staging_folder(staging)
     rows.write.mode("errorifexists").parquet(staged)
     write_partitioned(spark.read.parquet(staged), table, [partition])
+
+
+def upsert_buckets(updates: DataFrame, table: str, keys: Sequence[str], order: Sequence, staging: str, buckets: int = 256) -> list[int]:
+    """Merge rows into a table dealt out by the hash of its keys, and rewrite only the buckets that they fall in.
+
+    Per key the first row by ``order`` stays, of stored and new ones alike, so replaying a batch
+    changes nothing. The other buckets are neither read nor written. Returns the rewritten
+    buckets, of which there are at most ``buckets``. The table's folders name that number, and a
+    batch with another one is refused.
+    """
+    spark = updates.sparkSession
+    column = f"bucket_of_{buckets}"
+    batch = updates.withColumn(column, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    touched = sorted(row[0] for row in batch.select(column).distinct().collect())
+    existing = None
+    if path_exists(spark, table):
+        stored = spark.read.parquet(table)
+        if column not in stored.columns:
+            raise ValueError(f"{table} is not dealt out over {buckets} buckets")
+        existing = stored.where(F.col(column).isin(touched))
+    staged = new_staging_folder(staging)
+    upsert_latest(existing, batch, keys, order).repartition(column).write.mode("errorifexists").parquet(staged)
+    write_partitioned(spark.read.parquet(staged).repartition(column), table, [column])
+    return touched

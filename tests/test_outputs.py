@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from marketlens.jobs import ingest, outputs, plans, scans
+from marketlens.jobs import ingest, outputs, plans, reference, scans
 from marketlens.sources import sinks
 
 
@@ -188,3 +190,31 @@ def test_backtests_write_picks_summary_and_trades(spark, tiny_dir, scratch):
         r["mode"]: r["count"] for r in picks.where("fwd IS NOT NULL").groupBy("mode").count().collect()}
     trades = spark.read.parquet(outputs.write_account_trades(spark, tiny_dir, f"{scratch}/trades", "a"))
     assert trades.count() > 0 and trades.where("exit_date <= entry_date OR (exit IS NULL) <> (profit IS NULL)").count() == 0
+
+
+def test_an_upsert_leaves_the_buckets_of_other_keys_alone(spark, small_dir, scratch):
+    table, staging = f"{scratch}/scores", f"{scratch}/staging"
+    landed = spark.read.parquet(f"{small_dir}/daily_sentiment.parquet")
+    assert len(outputs.upsert_sentiment_table(spark, landed, table, staging, 16)) == 16
+    files = lambda: {os.path.join(d, f) for d, _, names in os.walk(table) for f in names if f.endswith(".parquet")}
+    before, rows = files(), spark.read.parquet(table)
+    stored = lambda: sorted(map(str, spark.read.parquet(table).select("date", "ticker", "sentiment", "model", "scored_at").collect()))
+    whole = reference.upsert_sentiment(spark, small_dir)
+    assert stored() == sorted(map(str, whole.collect()))
+    key = rows.where("ticker IS NOT NULL").orderBy("date", "ticker").first()
+    newer = spark.createDataFrame([(key["date"], key["ticker"], 0.125, "m", dt.datetime(2100, 1, 1))], whole.schema)
+    for _ in range(2):
+        touched = outputs.upsert_sentiment_table(spark, newer, table, staging, 16)
+        assert touched == [key["bucket_of_16"]]
+    changed = {f.split("bucket_of_16=")[1].split("/")[0] for f in before ^ files()}
+    assert changed == {str(touched[0])}
+    assert stored() == sorted(map(str, whole.where((F.col("date") != key["date"]) | (F.col("ticker") != key["ticker"])).union(newer).collect()))
+    with pytest.raises(ValueError):
+        outputs.upsert_sentiment_table(spark, newer, table, staging, 32)
+
+
+def test_versions_are_never_replaced(spark, scratch):
+    sinks.write_version(spark.range(3), scratch, "a")
+    with pytest.raises(FileExistsError):
+        sinks.write_version(spark.range(5), scratch, "a")
+    assert sinks.list_versions(spark, scratch) == ["a"] and sinks.read_latest_version(spark, scratch).count() == 3
