@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import lexicon as lx
-from marketlens.functions.numeric import utc_date_of_epoch
 from marketlens.functions.timeutil import local_date
 from marketlens.session import store_rows
 from marketlens.sources.sinks import path_exists
