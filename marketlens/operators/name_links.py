@@ -3,6 +3,9 @@
 Two phrases that differ by one character share a form: themselves or what is left when one
 character is dropped. Phrases and names therefore meet in an equi-join on their forms, and
 only pairs that do are compared. Each distinct phrase is looked up once, however often it occurs.
+
+A small file of items can hold very many phrases and forms, which the planner does not foresee.
+Joins of these are merge joins, so that neither side is ever gathered on the driver.
 """
 
 from __future__ import annotations
@@ -54,9 +57,9 @@ def link_names(texts: DataFrame, aliases: DataFrame, key: str = "item_id", text:
     wrong = distinct.join(known, distinct["phrase"] == known["name"], "left_anti")
     left = wrong.where(F.length("phrase") >= MISSPELT_CHARS - 1).select("phrase", n_words(F.col("phrase")).alias("n"), F.explode(forms(F.col("phrase"))).alias("form"))
     right = known.where(F.length("name") >= MISSPELT_CHARS).select("name", n_words(F.col("name")).alias("n"), F.explode(forms(F.col("name"))).alias("form"))
-    near = left.join(right, ["n", "form"]).where(F.levenshtein("phrase", "name") == 1).select("name", "phrase", F.lit(False).alias("is_exact")).distinct()
+    near = left.hint("merge").join(right, ["n", "form"]).where(F.levenshtein("phrase", "name") == 1).select("name", "phrase", F.lit(False).alias("is_exact")).distinct()
     links = exact.unionByName(near).join(names.where(nonempty("ticker")), "name").groupBy("phrase", "ticker").agg(F.max("is_exact").alias("is_exact"))
-    return found.join(links, "phrase").groupBy(key, "ticker").agg(F.max("is_exact").alias("is_exact"))
+    return found.hint("merge").join(links, "phrase").groupBy(key, "ticker").agg(F.max("is_exact").alias("is_exact"))
 
 
 def news_from_feeds(items: DataFrame, aliases: DataFrame) -> DataFrame:
@@ -71,5 +74,5 @@ def news_from_feeds(items: DataFrame, aliases: DataFrame) -> DataFrame:
     tags = F.coalesce("tags", F.array().cast("array<string>"))
     texts = rows.select("item_id", F.explode(F.concat(F.array("headline", "summary"), tags)).alias("text")).where("text IS NOT NULL")
     story = ["ticker", "headline", "source", "ts", "url"]
-    return rows.join(link_names(texts, aliases), "item_id").groupBy(*story).agg(
+    return rows.hint("merge").join(link_names(texts, aliases), "item_id").groupBy(*story).agg(
         F.when(F.max("is_exact"), F.lit("exact")).otherwise(F.lit("misspelt")).alias("match"))

@@ -118,3 +118,17 @@ def test_names_with_one_error_are_found(spark):
     texts = {1: "quantum, EXPRESS up", 2: "Quantam Express", 3: "Zorbx falls", 4: "Zoorbex", 5: "Zobrex", 6: "ABD rises", 7: "Quantumexpress", 8: "Quantum Expres!", 9: "longname"}
     got = link_names(spark.createDataFrame(list(texts.items()), "item_id int, text string"), spark.createDataFrame(aliases, "alias string, ticker string"))
     assert {tuple(r) for r in got.collect()} == {(1, "QXP", True), (2, "QXP", False), (3, "ZBX", False), (3, "ZB2", False), (4, "ZBX", False), (4, "ZB2", False), (8, "QXS", True)}
+
+
+def test_phrases_are_never_gathered_on_the_driver(spark, scratch, capsys):
+    # Small files, such as the planner would broadcast.
+    spark.sql("SELECT 1 AS item_id, 'Zorbx falls' AS text").write.parquet(f"{scratch}/texts")
+    spark.sql("SELECT 'ZORBEX' AS alias, 'ZBX' AS ticker").write.parquet(f"{scratch}/aliases")
+    links = link_names(spark.read.parquet(f"{scratch}/texts"), spark.read.parquet(f"{scratch}/aliases"))
+    assert [tuple(r) for r in links.collect()] == [(1, "ZBX", False)]
+    links.explain()
+    plan = [(len(line) - len(line.lstrip(" :+-")), line) for line in capsys.readouterr().out.splitlines()]
+    for at, (depth, line) in enumerate(plan):
+        if "BroadcastExchange" in line:
+            below = [x for _, x in itertools.takewhile(lambda x: x[0] > depth, plan[at + 1:])]
+            assert below and not any("Generate" in x for x in below)
