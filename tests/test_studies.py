@@ -9,7 +9,7 @@ import pytest
 from marketlens.operators.news_text import link_headlines
 from marketlens.operators.scoring import factor_score
 from marketlens.operators.stories import news_stories
-from marketlens.plans.studies import catalyst_events, factor_direction
+from marketlens.plans.studies import catalyst_events, daily_correlations, factor_direction
 from marketlens.sources.adjustments import adjust_prices
 
 UTC = dt.timezone.utc
@@ -61,6 +61,16 @@ def test_days_without_spread_tell_nothing_of_a_factor(spark):
     assert [r["dates"] for r in factor_direction(panel.where("false")).collect()] == [0, 0, 0, 0]
 
 
+def test_a_day_is_sorted_once_for_all_factors(spark, capsys):
+    day = dt.date(2025, 3, 3)
+    rows = [(day, 0.1, -0.5, 1, 2.0, None), (day, 0.3, -0.1, 0, 2.0, 0.1), (day, 0.2, -0.3, 0, 2.0, 0.2), (day, 0.2, -0.1, 1, 2.0, 0.2), (day, None, 0.0, 1, 1.0, 0.3)]
+    found = daily_correlations(spark.createDataFrame(rows, "date date, fwd double, dist_to_hh double, trend_up int, vratio double, ret5 double"))
+    found.explain()
+    assert capsys.readouterr().out.count("Sort [") == 1
+    # By hand: ranks of fwd are 1, 4, 2.5, 2.5; those of dist_to_hh 1, 3.5, 2, 3.5, of trend_up 3.5, 1.5, 1.5, 3.5. All vratio are equal.
+    assert {r["factor"]: r["ic"] for r in found.collect()} == pytest.approx({"dist_to_hh": 3.75 / 4.5, "trend_up": -3 / (2 * 4.5**0.5), "ret5": -1.0})
+
+
 def test_factors_count_in_the_given_direction(spark):
     rows = spark.createDataFrame([("A", -0.5, 1, 1.0, 0.0), ("B", 0.0, 0, 3.0, 0.2), ("C", -0.1, 1, 2.0, 0.1)], "ticker string, dist_to_hh double, trend_up int, vratio double, ret5 double")
     one = {r["ticker"]: r["score"] for r in factor_score(rows, low_is_good=()).collect()}
