@@ -16,6 +16,8 @@ from marketlens.session import store_rows
 #: The factor score's weights, by name.
 WEIGHTS = {"dist_to_hh": 0.35, "trend_up": 0.25, "vratio": 0.20, "ret5": 0.20}
 MODES = ("fixed", "learned")
+#: About as many bars of whole days are scored in one task.
+BARS_PER_TASK = 200_000
 
 
 def numbered_sessions(panel: DataFrame) -> DataFrame:
@@ -49,9 +51,11 @@ def scored_sessions(panel: DataFrame, horizon: int = 5) -> DataFrame:
     """Every ticker with all factors on every session: its score and rank in both modes, and its later return.
 
     Factors are scaled over the tickers of their day, so all steps of a day share one shuffle by date.
+    A longer or broader history gives more tasks, not larger ones.
     """
     calendar = numbered_sessions(panel)
     rows = store_rows(rows_with_outcome(panel, calendar, horizon), "date")
+    rows = rows.repartition(1 + rows.count() // BARS_PER_TASK, "date")
     day = Window.partitionBy("date")
     complete = rows.where(" AND ".join(f"{name} IS NOT NULL" for name in REWARDED)).join(learned_signs(rows, calendar, horizon), "date")
     scaled = {"trend_up": F.col("trend_up").cast("double")}

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
 from marketlens.operators.news_text import link_headlines
 from marketlens.operators.scoring import factor_score
 from marketlens.operators.stories import news_stories
+from marketlens.plans import factor_backtest
 from marketlens.plans.studies import catalyst_events, daily_correlations, factor_direction
 from marketlens.sources.adjustments import adjust_prices
 
@@ -71,6 +73,17 @@ def test_a_day_is_sorted_once_for_all_factors(spark, capsys):
     assert {r["factor"]: r["ic"] for r in found.collect()} == pytest.approx({"dist_to_hh": 3.75 / 4.5, "trend_up": -3 / (2 * 4.5**0.5), "ret5": -1.0})
 
 
+def test_more_bars_give_more_tasks(spark, monkeypatch, capsys):
+    rows = [(t, dt.date(2024, 1, 1) + dt.timedelta(days=d), 10.0 + (d * k) % 7, 100.0 + d % k) for k, t in enumerate("ABC", 3) for d in range(90)]
+    panel = spark.createDataFrame([(t, d, c, c, c, c, v) for t, d, c, v in rows], "ticker string, date date, open double, high double, low double, close double, volume double")
+    few = factor_backtest.scored_sessions(panel)
+    monkeypatch.setattr(factor_backtest, "BARS_PER_TASK", 30)
+    many = factor_backtest.scored_sessions(panel)
+    many.explain()
+    assert set(re.findall(r"hashpartitioning\(date#\d+, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)) == {str(1 + 3 * 90 // 30)}
+    assert sorted(map(str, few.collect())) == sorted(map(str, many.collect())) and few.count() == 3 * 31
+
+
 def test_factors_count_in_the_given_direction(spark):
     rows = spark.createDataFrame([("A", -0.5, 1, 1.0, 0.0), ("B", 0.0, 0, 3.0, 0.2), ("C", -0.1, 1, 2.0, 0.1)], "ticker string, dist_to_hh double, trend_up int, vratio double, ret5 double")
     one = {r["ticker"]: r["score"] for r in factor_score(rows, low_is_good=()).collect()}
