@@ -1,8 +1,8 @@
 """Token files: the ids of whole texts in document order, in checksummed blocks.
 
 A token file is a Parquet folder. Each row is a segment of consecutive documents: their keys
-and lengths, the ids' ranking by frequency, and the `rangecoder` blocks of their ids. Segments
-are read alone, and blocks within one too, so damage is found where it is and stays there.
+and lengths, and the `rangecoder` model and blocks of their ids. Segments are read alone, and
+blocks within one too, so damage is found where it is and stays there.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from marketlens.llm.tokens import load, word_ids
 
 #: Ids after which a segment ends with its document.
 SEGMENT = 4_000_000
-SEGMENTS = "first long, segment int, n long, docs binary, lengths binary, ranking binary, blocks array<binary>"
+SEGMENTS = "first long, segment int, n long, docs binary, lengths binary, model binary, blocks array<binary>"
 NO_KEY = -(2**63)
 
 
@@ -27,10 +27,10 @@ def encode_documents(definition: str, end: int) -> Callable[[Iterator[pd.DataFra
     """Segments of a stream of (doc, text) in order."""
     def segment(number: int, docs: list[int], texts: list[bytes]) -> pd.DataFrame:
         ids = np.frombuffer(b"".join(texts), dtype="<u4")
-        ranking, blocks = rangecoder.pack(ids)
+        model, blocks = rangecoder.pack(ids)
         lengths = np.array([len(text) // 4 for text in texts], dtype="<i8").tobytes()
-        return pd.DataFrame([(docs[0], number, len(ids), np.array(docs, dtype="<i8").tobytes(), lengths, ranking, blocks)],
-                            columns=["first", "segment", "n", "docs", "lengths", "ranking", "blocks"])
+        return pd.DataFrame([(docs[0], number, len(ids), np.array(docs, dtype="<i8").tobytes(), lengths, model, blocks)],
+                            columns=["first", "segment", "n", "docs", "lengths", "model", "blocks"])
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words, tail = word_ids(definition), end.to_bytes(4, "little")
@@ -53,7 +53,7 @@ def decode_documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """(doc, start, ids) of every document in a stream of segments."""
     for batch in batches:
         for row in batch.itertuples():
-            ids = rangecoder.unpack(row.ranking, list(row.blocks), row.n)
+            ids = rangecoder.unpack(row.model, list(row.blocks), row.n)
             ends = np.cumsum(np.frombuffer(row.lengths, dtype="<i8"))
             starts = np.r_[0, ends[:-1]]
             docs = np.frombuffer(row.docs, dtype="<i8")

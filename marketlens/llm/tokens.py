@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import string
+import struct
 import unicodedata
 from pathlib import Path
 
@@ -42,14 +43,16 @@ class WordIds(dict):
         if len(self) >= WORDS_KEPT:
             self.clear()
         text = word.decode()
-        if text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+        if word.isalpha() and word.islower():
+            ids = [token.id for token in self.merge(text)]
+        elif text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
             ids = [token.id for token in self.merge(word.decode("latin-1").translate(BYTE_LETTERS))]
         elif (stem := word.rstrip(ENDINGS)) != word and stem.decode().lower()[-1:].isalnum():
             self[word] = found = self[stem] + self[word[len(stem):]]
             return found
         else:
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        self[word] = found = b"".join(i.to_bytes(4, "little") for i in ids)
+        self[word] = found = struct.pack(f"<{len(ids)}I", *ids)
         return found
 
     def of(self, text: str | None) -> bytes:

@@ -179,6 +179,14 @@ def test_range_coder_with_many_different_ids(n):
     assert np.array_equal(rangecoder.unpack(ranking, blocks, n), ids)
 
 
+def test_blocks_share_what_their_ids_have_in_common():
+    # The ids come in one order that takes longer than a block to repeat.
+    ids = np.tile(np.random.default_rng(1).permutation(rangecoder.BLOCK + 1000).astype(np.uint32), 20)
+    model, blocks = rangecoder.pack(ids)
+    assert np.array_equal(rangecoder.unpack(model, blocks, len(ids)), ids)
+    assert sum(map(len, blocks)) < len(ids) / 4
+
+
 def test_token_file_round_trip(spark, docs, tokenizer, scratch):
     tokenfile.write_tokens(docs, f"{scratch}/tokens", tokenizer)
     whole, at = Tokenizer.from_file(tokenizer), 0
