@@ -50,7 +50,7 @@ class Tree:
         gaps = np.full((len(queries), k), np.inf)
 
         def offer(at: np.ndarray, rows: np.ndarray, found: np.ndarray) -> None:
-            found[rows == own[at, None]] = np.inf
+            found = np.where(rows == own[at, None], np.inf, found)
             better = (found <= gaps[at, -1:]).any(axis=1)
             at, found = at[better], found[better]
             if found.shape[1] > k:
