@@ -8,6 +8,8 @@ import random
 import re
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pandas as pd
@@ -16,8 +18,9 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlens.llm import katz, language, linededup, mixing, packing, quality, rangecoder, simhash, tokenfile, tokens, urlrules, vptree
+from marketlens.llm import katz, language, linededup, mixing, packing, quality, rangecoder, simhash, tables, tokenfile, tokens, urlrules, vptree
 from marketlens.llm.components import connected_components
+from marketlens.session import checkpoint_dir
 
 
 def words(text):
@@ -270,6 +273,36 @@ def test_katz_scores_every_row(spark, monkeypatch):
     assert Counter((r["doc_id"], r["n_tokens"]) for r in got) == Counter((key, len(katz.tokens(text))) for key, text in rows)
 
 
+def test_katz_takes_little_disk(spark):
+    # Made-up words, with next to no pair twice.
+    rnd = random.Random(5)
+    docs = spark.createDataFrame([(i, " ".join(f"w{int(20_000 * rnd.random() ** 2)}" for _ in range(500))) for i in range(400)], "doc_id long, text string").coalesce(1)
+    folder = Path(urlparse(checkpoint_dir(spark)).path)
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*.parquet"))
+    before = size()
+    assert katz.score(docs, katz.train(docs)).count() == 400
+    assert size() - before < 20 * 400 * 501
+
+
+def test_katz_asks_several_copies_of_a_small_model(spark, monkeypatch):
+    learnt = spark.createDataFrame([("one two three",), ("two three four",)], "text string")
+    model = katz.train(learnt)
+    rows = spark.createDataFrame([(i, ["one two", "three four five", "two three"][i % 3]) for i in range(60)], "doc_id long, text string").repartition(4)
+    scores = lambda: {tuple(r) for r in katz.score(rows, model).select("doc_id", "n_known", F.round("score", 9)).collect()}
+    expected = scores()
+    monkeypatch.setattr(katz, "BLOCK", 0)
+    assert scores() == expected and len(expected) == 60
+
+
+def test_stored_tables_and_their_shuffles_go(spark):
+    files = lambda: spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().size()
+    before = files()
+    with tables.stored(spark.range(100).groupBy((F.col("id") % 7).alias("k")).count()) as table:
+        assert files() <= before and table.count() == 7
+        folder = Path(urlparse(table.inputFiles()[0]).path).parent
+    assert not folder.exists()
+
+
 def test_url_verdicts(spark):
     urls = {
         "http://a.example.net/en/1": ("a.example.net", "/en/1", "example.net/en/", "allow"), "HTTP://B.NET/x?y": ("b.net", "/x", "net/", "block"),
